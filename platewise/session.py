@@ -3,7 +3,6 @@ shared work folder that jobs write intermediate and final tables to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,8 +64,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
