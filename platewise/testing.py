@@ -3,6 +3,7 @@ over the same Parquet tables, order-insensitive, with a float tolerance."""
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
