@@ -47,7 +47,7 @@ def reviewer_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REVIEWER_PROFILES_SQL = """
 SELECT reviewer_url,
-       arg_min(reviewer_name, seq) AS reviewer_name,
+       arg_min_null(reviewer_name, seq) AS reviewer_name,
        count(*) AS num_reviews,
        avg(rating) AS avg_rating,
        count(DISTINCT restaurant_id) AS restaurants_rated,
@@ -65,7 +65,7 @@ def restaurant_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RESTAURANT_PROFILES_SQL = """
 SELECT restaurant_id,
-       arg_min(restaurant_name, seq) AS restaurant_name,
+       arg_min_null(restaurant_name, seq) AS restaurant_name,
        count(DISTINCT CASE WHEN reviewer_url <> '' AND rating IS NOT NULL THEN reviewer_url END) AS num_reviews_in_matrix,
        avg(rating) AS avg_rating_in_matrix,
        count(*) AS total_reviewers

@@ -153,7 +153,7 @@ def attach_restaurant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ATTACH_RESTAURANT_SQL = """
-WITH f AS (SELECT url, arg_min(restaurant_id, row_no) AS restaurant_id, arg_min(name, row_no) AS restaurant_name
+WITH f AS (SELECT url, arg_min_null(restaurant_id, row_no) AS restaurant_id, arg_min_null(name, row_no) AS restaurant_name
            FROM restaurants GROUP BY url)
 SELECT p.page_id, p.url, f.restaurant_id, f.restaurant_name FROM place_pages p JOIN f ON p.url = f.url
 WHERE p.tab = 'reviews'
