@@ -150,6 +150,12 @@ def page_elements(pages: DataFrame, spec: PageSpec, keep: tuple[str, ...] = ())
     """Element rows of `pages` (columns page_id, html and `keep`) for the given spec."""
     keep = tuple(c for c in keep if c not in ("page_id", "html"))
     src = pages.select("page_id", "html", *keep)
+    # Parsing is CPU-bound Python; a page table read as fewer splits than there are
+    # cores (one small file) is spread out first. Large inputs arrive in many splits
+    # and are parsed where they are read, without moving the markup.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
     out_fields = ELEMENT_FIELDS + [src.schema[c] for c in keep]
     out_schema = T.StructType(out_fields)
     arrow_schema = pa.schema([
