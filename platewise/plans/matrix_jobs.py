@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import matrix as M
 from ..session import materialize, work_dir
 from ..sources import tables
-from ..sources.csv_io import write_csv
+from ..sources.wide_csv import column_positions, write_wide_csv
 
 _REVIEW_COLS = ("seq", "restaurant_id", "restaurant_name", "reviewer_name", "reviewer_url", "rating", "review_date")
 
@@ -187,25 +187,18 @@ FROM cells c JOIN r USING (reviewer_url) JOIN i USING (restaurant_id)
 """
 
 
-def _sorted_ids(cells: DataFrame) -> list[str]:
-    """Sorted restaurant IDs: the column names of a wide export. They are schema
-    metadata (one name per column) and must reach the driver to define the CSV header."""
-    return [r[0] for r in cells.select("restaurant_id").distinct().orderBy("restaurant_id").collect()]
-
-
 def export_wide_matrices(cells: DataFrame, out_dir: str, min_items: int = M.MIN_ITEMS) -> DataFrame:
     """Write the full and dense wide matrices as CSV (reviewer_url first, one column
     per restaurant in sorted order, unrated cells empty). The dense matrix keeps
     every restaurant column. Returns one summary row per matrix."""
-    ids = _sorted_ids(cells)
+    positions = column_positions(cells)
     summaries = []
     for name, part in (("full", cells), ("dense", M.dense_cells(cells, min_items))):
-        wide = M.wide_matrix(part, ids).orderBy("reviewer_url")
-        write_csv(wide, f"{out_dir}/{name}_matrix")
+        width = write_wide_csv(part, positions, f"{out_dir}/{name}_matrix")
         summaries.append(part.agg(
             F.lit(name).alias("matrix"),
             F.count_distinct("reviewer_url").alias("reviewers"),
-            F.lit(len(ids)).cast("bigint").alias("restaurants"),
+            F.lit(width).cast("bigint").alias("restaurants"),
             F.count(F.lit(1)).alias("filled_cells"),
             F.lit(f"{out_dir}/{name}_matrix").alias("path")))
     out = summaries[0].unionByName(summaries[1])
