@@ -113,8 +113,9 @@ def dining_tags(label: Column) -> Column:
 
 def _dining_recipe() -> FieldRecipe:
     rule = Rule("_dining", "div.LTs0Rc[role='group']", attrs=("aria-label",), text=False)
-    agg = lambda: F.collect_list(F.when(_is("_dining"), F.struct(
-        F.col("pos"), dining_tags(F.coalesce(_attr("aria-label"), F.lit(""))).alias("tags")))).alias("_dining")
+    def agg():
+        return F.collect_list(F.when(_is("_dining"), F.struct(
+            F.col("pos"), dining_tags(F.coalesce(_attr("aria-label"), F.lit(""))).alias("tags")))).alias("_dining")
 
     def final():
         tags = F.array_distinct(F.flatten(F.transform(F.array_sort(F.col("_dining")), lambda x: x["tags"])))
@@ -167,8 +168,9 @@ def _hours_recipe() -> FieldRecipe:
 
 def _mentions_recipe(selectors=MENTION_SELECTORS) -> FieldRecipe:
     rules = tuple(Rule("_chip", s, priority=i, attrs=("aria-label",), text=False) for i, s in enumerate(selectors))
-    agg = lambda: F.collect_list(F.when(_is("_chip"), F.struct(
-        "priority", "pos", F.coalesce(_attr("aria-label"), F.lit("")).alias("label")))).alias("_chips")
+    def agg():
+        return F.collect_list(F.when(_is("_chip"), F.struct(
+            "priority", "pos", F.coalesce(_attr("aria-label"), F.lit("")).alias("label")))).alias("_chips")
     return FieldRecipe(rules, (agg,), (lambda: mentions_from_chips(F.col("_chips")).alias("mentions"),))
 
 

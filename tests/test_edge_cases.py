@@ -162,7 +162,8 @@ def test_mapping_last_row_wins_and_url_part(spark):
 
 def test_restaurant_range_clamps(spark):
     df = spark.createDataFrame([(i * 10, f"r{i}", "u") for i in range(5)], "row_no long, restaurant_id string, url string")
-    pick = lambda s, e: [r.position for r in I.restaurant_range(df, s, e).orderBy("position").collect()]
+    def pick(s, e):
+        return [r.position for r in I.restaurant_range(df, s, e).orderBy("position").collect()]
     assert pick(1, 3) == [1, 2]
     assert pick(99, None) == [4]
     assert pick(3, 2) == []
