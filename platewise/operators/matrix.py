@@ -118,6 +118,32 @@ def top_matrix_restaurants(profiles: DataFrame, k: int = 10) -> DataFrame:
         "total_reviewers")
 
 
+def busiest_keys(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k restaurants and k reviewer IDs holding the most review rows, with their
+    share and running share of all rows and their filled cells, for sizing the
+    handling of hot keys. Reviewers are keyed by user_id, so the shared
+    `Anonymous` identity shows as one key. Columns: side, rank, key, rows, share,
+    cumulative_share, cells."""
+    total = reviews.count()
+    url = F.when(_valid_url() & F.col("rating").isNotNull(), F.col("reviewer_url"))
+    sides = []
+    for side, key, other in (("restaurant", F.col("restaurant_id"), url),
+                             ("reviewer", F.col("user_id").cast("string"),
+                              F.when(F.col("rating").isNotNull(), F.col("restaurant_id")))):
+        per = reviews.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("rows"),
+                                                    F.count_distinct(other).alias("cells"))
+        top = ranked_top(per, [F.desc("rows"), F.asc("key")], k)
+        sides.append(top.select(F.lit(side).alias("side"), "rank", "key", "rows", "cells"))
+    out = sides[0].unionByName(sides[1])
+    share = F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    # At most 2k rows: the running share is a window over the two short lists.
+    running = F.sum("rows").over(Window.partitionBy("side").orderBy("rank").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    cumulative = running / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return out.select("side", "rank", "key", "rows", share.alias("share"), cumulative.alias("cumulative_share"),
+                      "cells")
+
+
 def review_counts(reviews: DataFrame) -> DataFrame:
     """One row: rows, distinct reviewer URLs, distinct restaurants and the raw
     sparsity 1 - rows / (reviewers x restaurants), which may be negative."""

@@ -209,3 +209,28 @@ def export_wide_matrices(cells: DataFrame, out_dir: str, min_items: int = M.MIN_
 def export_rating_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = materialize(_cells(spark, tables_dir))
     return export_wide_matrices(cells, work_dir(spark, "wide_matrix"))
+
+
+def hot_restaurant_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest restaurants and reviewer IDs by review rows, with shares of all rows."""
+    return M.busiest_keys(tables.reviews(spark, tables_dir, "restaurant_id", "user_id", "reviewer_url", "rating"))
+
+
+HOT_RESTAURANT_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS n FROM reviews),
+per AS (
+  SELECT 'restaurant' AS side, restaurant_id AS key, count(*) AS rows,
+         count(DISTINCT CASE WHEN reviewer_url IS NOT NULL AND reviewer_url <> '' AND rating IS NOT NULL
+                             THEN reviewer_url END) AS cells
+  FROM reviews GROUP BY restaurant_id
+  UNION ALL
+  SELECT 'reviewer', CAST(user_id AS VARCHAR), count(*),
+         count(DISTINCT CASE WHEN rating IS NOT NULL THEN restaurant_id END)
+  FROM reviews GROUP BY user_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY side ORDER BY rows DESC, key) AS rank FROM per)
+SELECT side, CAST(rank AS INTEGER) AS rank, key, rows, rows / t.n AS share,
+       sum(rows) OVER (PARTITION BY side ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / t.n
+         AS cumulative_share,
+       cells
+FROM ranked, t WHERE rank <= 10
+"""

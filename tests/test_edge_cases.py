@@ -206,3 +206,74 @@ def test_timestamps_survive_csv(spark, tmp_path):
     assert (r.restaurant_id, r.review_text, r.reviewer_url, r.has_photos, r.food_rating) == (
         "012345678901", 'Great, "really"\nnice 😀', None, True, 4.5)
     assert r.scraped_at == datetime.datetime(2024, 5, 1, 12, 0, 0, 123456)
+
+
+def test_hours_export_forms(spark):
+    from platewise.functions.lists import hours_text, join_hours
+    df = spark.createDataFrame([
+        (1, {"Monday": "9 AM-5 PM"}, "Mon 9-5"),
+        (2, {}, ""),
+        (3, None, None),
+    ], "k int, m map<string,string>, t string")
+    got = {r.k: (r.m, r.t) for r in df.select("k", join_hours("m").alias("m"), hours_text("t").alias("t")).collect()}
+    assert got == {1: ("Monday: 9 AM-5 PM", "Mon 9-5"), 2: ("N/A", "N/A"), 3: ("N/A", "N/A")}
+
+
+def _months_back(d, months):
+    import calendar
+    y, m = divmod(d.year * 12 + d.month - 1 - months, 12)
+    return datetime.date(y, m + 1, min(d.day, calendar.monthrange(y, m + 1)[1]))
+
+
+def test_relative_review_dates(spark):
+    from platewise.functions.dates import approximate_date, relative_amount, relative_unit
+    t = datetime.datetime(2024, 3, 31, 0, 30)
+    texts = ["a week ago", "3 months ago", "Edited 2 years ago", "  an hour ago ", "45 minutes ago", "1 month ago",
+             "edited a day ago", "Yesterday", "", None, "3 fortnights ago", "12 Months Ago"]
+    df = spark.createDataFrame([(i, s, t) for i, s in enumerate(texts)], "i int, s string, t timestamp")
+    got = {r.i: (r.n, r.u, r.d) for r in df.select(
+        "i", relative_amount("s").alias("n"), relative_unit("s").alias("u"),
+        approximate_date("s", "t").alias("d")).collect()}
+    day = t.date()
+    assert got == {
+        0: (1, "week", day - datetime.timedelta(days=7)),
+        1: (3, "month", datetime.date(2023, 12, 31)),
+        2: (2, "year", datetime.date(2022, 3, 31)),
+        3: (1, "hour", datetime.date(2024, 3, 30)),
+        4: (45, "minute", datetime.date(2024, 3, 30)),
+        5: (1, "month", _months_back(day, 1)),
+        6: (1, "day", datetime.date(2024, 3, 30)),
+        7: (None, None, None),
+        8: (None, None, None),
+        9: (None, None, None),
+        10: (None, None, None),
+        11: (12, "month", _months_back(day, 12)),
+    }
+    assert got[5][2] == datetime.date(2024, 2, 29)
+
+
+def test_busiest_keys_against_counting(spark):
+    from collections import Counter
+    rows = []
+    for s in range(40):
+        # restaurant "h" is hot; user 7 has no URL (a shared anonymous identity).
+        rest = "h" if s % 3 else f"r{s % 5}"
+        user = 7 if s % 4 == 0 else s % 6
+        url = None if user == 7 else f"u{user}"
+        rows.append((s, rest, user, url, None if s % 11 == 0 else 1 + s % 5))
+    df = spark.createDataFrame(rows, "seq long, restaurant_id string, user_id long, reviewer_url string, rating int")
+    got = {(r.side, r.rank): (r.key, r.rows, r.cells, r.share, r.cumulative_share)
+           for r in M.busiest_keys(df, k=3).collect()}
+    total = len(rows)
+    for side, keyf, cellf in (("restaurant", lambda r: r[1], lambda r: r[3] if r[4] is not None else None),
+                              ("reviewer", lambda r: str(r[2]), lambda r: r[1] if r[4] is not None else None)):
+        counts = Counter(keyf(r) for r in rows)
+        order = sorted(counts, key=lambda k: (-counts[k], k))[:3]
+        run = 0
+        for rank, key in enumerate(order, 1):
+            cells = {cellf(r) for r in rows if keyf(r) == key} - {None}
+            run += counts[key]
+            k, n, c, share, cum = got[(side, rank)]
+            assert (k, n, c) == (key, counts[key], len(cells))
+            assert abs(share - counts[key] / total) < 1e-12 and abs(cum - run / total) < 1e-12
+    assert len(got) == 6
