@@ -42,6 +42,20 @@ def assign_user_ids(cards: DataFrame, mapping: DataFrame, order: str = "seq") ->
                       "user_id", "is_new", "first_seen")
 
 
+def rename_links(mapping: DataFrame) -> DataFrame:
+    """Reviewer IDs that share one profile URL (a reviewer renamed between runs gets
+    a second identity, hence a second ID). One row per such ID: reviewer_url,
+    user_id, reviewer_name (the identifier's name part), canonical_user_id (the
+    URL's smallest ID) and ids (IDs under the URL). The per-URL figures are a
+    partial aggregation joined back, so no URL's identities are gathered in a list."""
+    ids = load_user_mapping(mapping).where(F.col("reviewer_url").isNotNull())
+    per_url = ids.groupBy("reviewer_url").agg(F.min("user_id").alias("canonical_user_id"),
+                                              F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
+    name = F.regexp_extract("reviewer_identifier", r"(?s)^(.*?)\|\|", 1)
+    return ids.join(per_url, "reviewer_url").select("reviewer_url", "user_id", name.alias("reviewer_name"),
+                                                    "canonical_user_id", "ids")
+
+
 def new_mapping_rows(assigned: DataFrame) -> DataFrame:
     """Rows to append to the saved mapping: only new identities, old rows untouched."""
     return assigned.where("is_new").select("user_id", "reviewer_identifier", "reviewer_url")

@@ -277,3 +277,23 @@ def test_busiest_keys_against_counting(spark):
             assert (k, n, c) == (key, counts[key], len(cells))
             assert abs(share - counts[key] / total) < 1e-12 and abs(cum - run / total) < 1e-12
     assert len(got) == 6
+
+
+def test_rename_links(spark):
+    m = spark.createDataFrame([
+        (1, "Ann||https://x/u1"),
+        (5, "Ann B.||https://x/u1"),
+        (9, "Ann C||https://x/u1"),
+        (2, "Bo||https://x/u2"),
+        (3, "Cy||"),
+        (4, "Dee||"),
+        (6, "Bo||https://x/u2"),
+        (7, "A || B||https://x/u3"),
+        (8, "A||https://x/u3"),
+    ], "user_id long, reviewer_identifier string")
+    got = sorted(tuple(r) for r in I.rename_links(m).collect())
+    assert got == [
+        ("https://x/u1", 1, "Ann", 1, 3),
+        ("https://x/u1", 5, "Ann B.", 1, 3),
+        ("https://x/u1", 9, "Ann C", 1, 3),
+    ]
