@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "platewise") -> SparkSession:
-    """A session with adaptive execution on, skew-join splitting and UTC time."""
+    """A session with adaptive execution on, skew-join splitting, UTC time and
+    streaming state kept in RocksDB (on disk, so large state does not fill the heap)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -20,6 +21,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
