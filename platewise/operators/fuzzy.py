@@ -1,18 +1,26 @@
 """Linking restaurant rows that are the same place under different IDs.
 
-Candidates share a block: the same normalised address, or the same name key.
-Within a block every pair is scored in a bounded task (see `blocks`) with the
-ratio of the longest-matching-blocks algorithm (0 to 100) on names and on
-addresses; a pair matches when the name ratio and the weighted score both
-reach the threshold.
+Two rows match when the ratio of the longest-matching-blocks algorithm (0 to
+100) on their name keys reaches the threshold and so does the weighted score of
+name and address ratios. The ratio is 2M / (|a| + |b|) with M matched
+characters, and M is at most the number of characters the two names share
+(counted with repeats). A name ratio of at least r therefore needs a shared-
+character count of at least r / (2 - r) of either name's length, and by the
+prefix-filter principle such names share a token among their rarest
+|a| - ceil(|a| r / (2 - r)) + 1 character tokens (a character with its
+occurrence number, ordered by global frequency). Candidates are exactly the
+rows sharing such a prefix token, so no matching pair is missed. Each token's
+rows are scored in bounded tasks (see `blocks`), a pair only in the block of its
+first shared token, with a cheap shared-character bound before the ratio.
 """
 
 from __future__ import annotations
 
 import difflib
+from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,17 +41,28 @@ def ratio(a: str, b: str) -> float:
     return 100.0 * difflib.SequenceMatcher(None, a or "", b or "").ratio()
 
 
+def _share_bound(a: str, b: str) -> float:
+    """Upper bound of ratio(a, b) from the characters the strings share."""
+    total = len(a) + len(b)
+    return 100.0 * 2 * sum((Counter(a) & Counter(b)).values()) / total if total else 100.0
+
+
 def _score_pairs(threshold: float, wn: float, wa: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        token = pdf["_block"].iloc[0]
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
         left = pdf[pdf["_sub"] == lo]
         right = left if lo == hi else pdf[pdf["_sub"] == hi]
         rows = []
         for a in left.itertuples(index=False):
+            a_prefix = list(a.prefix_tokens)
             for b in right.itertuples(index=False):
-                if a.restaurant_id >= b.restaurant_id and lo == hi:
+                if a.restaurant_id == b.restaurant_id or (lo == hi and a.restaurant_id > b.restaurant_id):
                     continue
-                if a.restaurant_id == b.restaurant_id:
+                b_prefix = set(b.prefix_tokens)
+                if next(t for t in a_prefix if t in b_prefix) != token:
+                    continue  # scored in the block of the first shared token
+                if _share_bound(a.name_key, b.name_key) < threshold:
                     continue
                 ns = ratio(a.name_key, b.name_key)
                 if ns < threshold:
@@ -57,6 +76,24 @@ def _score_pairs(threshold: float, wn: float, wa: float):
     return run
 
 
+def prefix_tokens(keys: DataFrame, threshold: float) -> DataFrame:
+    """restaurant_id, token: the rarest character tokens of each name key that any
+    name within `threshold` ratio must share (see the module note)."""
+    r = threshold / 100.0
+    chars = keys.select("restaurant_id", F.posexplode(F.regexp_extract_all("name_key", F.lit("(?s)."), 0)).alias(
+        "_pos", "_ch"))
+    occ = F.row_number().over(Window.partitionBy("restaurant_id", "_ch").orderBy("_pos"))
+    tokens = chars.select("restaurant_id", F.concat("_ch", F.lit("#"), occ.cast("string")).alias("token"))
+    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_f"))
+    ranked = tokens.join(freq, "token").withColumn(
+        "_i", F.row_number().over(Window.partitionBy("restaurant_id").orderBy("_f", "token")))
+    ranked = ranked.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("restaurant_id")))
+    # Shared characters needed, rounded down a hair so float error never shortens a prefix.
+    need = F.ceil(F.col("_len") * F.lit(r / (2.0 - r)) - F.lit(1e-9))
+    keep = ranked.where(F.col("_i") <= F.col("_len") - need + 1)
+    return keep.select("restaurant_id", "token", "_f")
+
+
 def fuzzy_matches(restaurants: DataFrame, threshold: float = NAME_THRESHOLD, name_weight: float = NAME_WEIGHT,
                   address_weight: float = ADDRESS_WEIGHT, block_size: int = 512) -> DataFrame:
     """Pairs (restaurant_id < other_id) judged to be the same place, with their scores."""
@@ -65,9 +102,12 @@ def fuzzy_matches(restaurants: DataFrame, threshold: float = NAME_THRESHOLD, nam
                         F.lower(F.regexp_replace(F.coalesce("_f.address", F.lit("")), r"(?U)[^\w]+", " ")).alias(
                             "address_key"))
     base = base.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
-    keyed = (base.select("*", F.concat(F.lit("a:"), F.trim("address_key")).alias("_block"))
-             .where(F.col("address_key") != " ")
-             .unionByName(base.select("*", F.concat(F.lit("n:"), "name_key").alias("_block"))))
+    prefix = prefix_tokens(base, threshold)
+    # Each row carries its prefix in global order, so a task can tell a pair's first shared token.
+    ordered = prefix.groupBy("restaurant_id").agg(F.array_sort(F.collect_list(F.struct("_f", "token"))).alias("_p"))
+    ordered = ordered.select("restaurant_id", F.transform("_p", lambda x: x["token"]).alias("prefix_tokens"))
+    keyed = (base.join(ordered, "restaurant_id").join(prefix.select("restaurant_id", F.col("token").alias("_block")),
+                                                        "restaurant_id"))
     spread = spread_to_block_pairs(keyed, "_block", "restaurant_id", block_size)
     pairs = spread.groupBy("_block", "_lo", "_hi").applyInPandas(
         _score_pairs(threshold, name_weight, address_weight), _OUT)
