@@ -156,3 +156,19 @@ def test_page_elements_custom_spec(spark):
     got = sorted((r.field, r.text, r.attrs.get("href") if r.attrs else None) for r in page_elements(df, spec).collect()
                  if r.field != "__page__")
     assert got == [("any", "One", None), ("link", "One", "1")]
+
+
+def test_page_files_feed_the_page_jobs(spark, tmp_path):
+    from platewise.operators.overview import overview_fields
+    from platewise.sources.page_files import read_page_files
+    folder = tmp_path / "captures" / "overview"
+    folder.mkdir(parents=True)
+    (folder / "a.html").write_text(OVERVIEW, encoding="utf-8")
+    (folder / "b.html").write_text("<html><body><h1 class='DUwDvf'>Only a name</h1></body></html>", encoding="utf-8")
+    (folder / "notes.txt").write_text("not a page", encoding="utf-8")
+    pages = read_page_files(spark, str(tmp_path / "captures"))
+    assert pages.schema.names == ["page_id", "url", "tab", "fetched_at", "html"]
+    rows = {r.url.rsplit("/", 1)[-1]: r for r in pages.collect()}
+    assert set(rows) == {"a.html", "b.html"} and all(r.tab == "overview" for r in rows.values())
+    got = {r.page_id: r.name for r in overview_fields(pages, ["name"]).collect()}
+    assert got == {rows["a.html"].page_id: "Café & Été", rows["b.html"].page_id: "Only a name"}
