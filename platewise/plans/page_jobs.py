@@ -169,3 +169,43 @@ def extract_reviews_from_pages_job(spark: SparkSession, tables_dir: str) -> Data
     mapping = tables.user_mapping(spark, tables_dir, "user_id", "reviewer_identifier", "reviewer_url")
     reviews, _ = X.reviews_from_pages(_pages(spark, tables_dir), rest, mapping)
     return reviews
+
+
+def capture_freshness(pages: DataFrame, restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per restaurant ID: the latest overview and reviews capture of its pages (pages
+    matched to restaurants by exact URL, as when attaching reviews), the last
+    scraped_at of its reviews, and how many hours each capture lags behind that
+    last review (null when either side is missing), to pick pages to refresh."""
+    attached = X.attach_restaurant(pages.select("url", "tab", "fetched_at"), restaurants)
+    caps = attached.groupBy("restaurant_id").agg(
+        F.max(F.when(F.col("tab") == "overview", F.col("fetched_at"))).alias("latest_overview"),
+        F.max(F.when(F.col("tab") == "reviews", F.col("fetched_at"))).alias("latest_reviews"))
+    last = reviews.groupBy("restaurant_id").agg(F.max("scraped_at").alias("last_scraped"))
+    ids = restaurants.select("restaurant_id").distinct()
+
+    def lag(capture):
+        return ((F.unix_micros("last_scraped") - F.unix_micros(capture)) / F.lit(3.6e9)).alias(f"{capture}_lag_hours")
+    return ids.join(caps, "restaurant_id", "left").join(last, "restaurant_id", "left").select(
+        "restaurant_id", "latest_overview", "latest_reviews", "last_scraped", lag("latest_overview"),
+        lag("latest_reviews"))
+
+
+def page_capture_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capture_freshness(tables.place_pages(spark, tables_dir, "url", "tab", "fetched_at"),
+                             tables.restaurants(spark, tables_dir, "row_no", "restaurant_id", "name", "url"),
+                             tables.reviews(spark, tables_dir, "restaurant_id", "scraped_at"))
+
+
+PAGE_CAPTURE_FRESHNESS_SQL = """
+WITH f AS (SELECT url, arg_min_null(restaurant_id, row_no) AS restaurant_id FROM restaurants GROUP BY url),
+c AS (SELECT f.restaurant_id,
+             max(CASE WHEN p.tab = 'overview' THEN p.fetched_at END) AS latest_overview,
+             max(CASE WHEN p.tab = 'reviews' THEN p.fetched_at END) AS latest_reviews
+      FROM place_pages p JOIN f ON p.url = f.url GROUP BY f.restaurant_id),
+l AS (SELECT restaurant_id, max(scraped_at) AS last_scraped FROM reviews GROUP BY restaurant_id),
+i AS (SELECT DISTINCT restaurant_id FROM restaurants)
+SELECT i.restaurant_id, c.latest_overview, c.latest_reviews, l.last_scraped,
+       (epoch_us(l.last_scraped) - epoch_us(c.latest_overview)) / 3.6e9 AS latest_overview_lag_hours,
+       (epoch_us(l.last_scraped) - epoch_us(c.latest_reviews)) / 3.6e9 AS latest_reviews_lag_hours
+FROM i LEFT JOIN c USING (restaurant_id) LEFT JOIN l USING (restaurant_id)
+"""
