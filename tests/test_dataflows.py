@@ -77,3 +77,25 @@ def test_extraction_yield_counts(spark, sf001):
     ((attempted, extracted, rate),) = [tuple(r) for r in pj.extraction_yield_job(spark, sf001).collect()]
     assert (attempted, extracted) == (len(links), len(links & urls))
     assert rate == (len(links & urls) / len(links) if links else None)
+
+
+def test_capture_freshness_edges(spark):
+    import datetime
+    from platewise.plans.page_jobs import capture_freshness
+    t = datetime.datetime(2024, 5, 1)
+    h = datetime.timedelta(hours=1)
+    pages = spark.createDataFrame([
+        ("u1", "overview", t), ("u1", "overview", t + 2 * h), ("u1", "reviews", t + h),
+        ("u2", "reviews", t),
+        ("unmatched", "overview", t + 9 * h),
+    ], "url string, tab string, fetched_at timestamp")
+    rest = spark.createDataFrame([(1, "A", "a", "u1"), (2, "B", "b", "u2"), (3, "C", "c", "u3"), (4, "A", "a2", "u1b")],
+                                 "row_no long, restaurant_id string, name string, url string")
+    reviews = spark.createDataFrame([("A", t + 5 * h), ("A", t + 3 * h), ("C", t)],
+                                    "restaurant_id string, scraped_at timestamp")
+    got = {r.restaurant_id: tuple(r)[1:] for r in capture_freshness(pages, rest, reviews).collect()}
+    assert got == {
+        "A": (t + 2 * h, t + h, t + 5 * h, 3.0, 4.0),
+        "B": (None, t, None, None, None),
+        "C": (None, None, t, None, None),
+    }
