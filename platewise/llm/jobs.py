@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import decontaminate, exact_dedup, line_dedup, mixing, repeats, simhash, token_files, url_filter, warc
+from platewise.llm import decontaminate, exact_dedup, line_dedup, mixing, quality, repeats, simhash, token_files, url_filter, warc
 from platewise.session import work_dir
 
 #: host, path, verdict
@@ -19,6 +19,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its quality score and whether it is good enough to stay."""
+    scored = quality.with_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("accepted"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), words=3, radius=3)
