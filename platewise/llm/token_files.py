@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +21,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from platewise.llm.tables import small
 
@@ -30,12 +32,21 @@ REMEMBERED = 1_000_000
 TANGLED = re.compile(r"[\W_][.,]|\s\s|\0")
 
 
+def byte_letters() -> dict[int, int]:
+    """The letters by which a byte-level vocabulary spells the 256 bytes: printable ones stand
+    for themselves, the others follow from code point 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class TextEncoder:
     """Encodes whole texts, asking the tokenizer only once for words that come again.
 
     A byte-level tokenizer splits before a blank, line end, stop or comma that follows a
-    letter or digit, so the pieces between such places encode on their own. Texts in
-    which these places are not clear, or which spell a special token, are encoded in one go.
+    letter or digit, and after a line end, so the pieces between such places encode on their
+    own. Texts in which these places are not clear, or which spell a special token, are
+    encoded in one go.
     """
 
     def __init__(self, file: str):
@@ -45,20 +56,44 @@ class TextEncoder:
         pre = self.tokenizer.pre_tokenizer
         self.splits = self.tokenizer.normalizer is None and pre is not None and pre.pre_tokenize_str("ab, c.\nd") == [
             ("ab", (0, 2)), (",", (2, 3)), ("Ġc", (3, 5)), (".", (5, 6)), ("Ċ", (6, 7)), ("d", (7, 8))]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.letters = byte_letters()
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.Split(chr(self.letters[10]), "isolated")
+        self.fixed = {piece: self.whole(piece) for piece in ("", " ", "\n")}
+        self.splits &= len(self.fixed["\n"]) == 4
+        self.known = dict(self.fixed)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Plain words need no further splitting, so they go straight to
+        the tokenizer's model."""
+        plain = [p for p in pieces if (p[1:] if p[0] == " " else p).isalpha()]
+        if plain:
+            spelled = "\n".join(plain).encode().decode("latin-1").translate(self.letters)
+            self.keep(plain, array("I", self.words.encode_batch_fast([spelled], add_special_tokens=False)[0].ids).tobytes())
+        if rest := [p for p in pieces if p not in self.known]:
+            self.keep(rest, self.whole("\n".join(rest)))
+
+    def keep(self, pieces: list[str], ids: bytes) -> None:
+        """Cut the ids of pieces that stood one on each line at the line ends."""
+        ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == int.from_bytes(self.fixed["\n"], sys.byteorder)) * 4
+        start = 0
+        for piece, end in zip(pieces, [*ends.tolist(), len(ids)], strict=True):
+            self.known[piece] = ids[start:end]
+            start = end + 4
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        """The ids as unsigned 32-bit integers."""
         if not self.splits or TANGLED.search(text) or any(s in text for s in self.special):
-            return self._ids([text])[0]
-        pieces = text.replace("\n", "\0\n").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set(pieces))
-        self.known.update(zip(new, self._ids(new)))
+            return self.whole(text)
+        pieces = (text.replace("\n", "\0\n\0").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,")).split("\0")
+        if new := set(pieces).difference(self.known):
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = dict(self.fixed)
+                new = set(pieces).difference(self.known)
+            self.learn(list(new))
         return b"".join(map(self.known.__getitem__, pieces))
 
 
