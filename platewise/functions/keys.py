@@ -30,7 +30,7 @@ def name_key(name: Column | str, venue_words: tuple[str, ...] = VENUE_WORDS) ->
     removed, white space collapsed. Unicode letters and accents are kept."""
     s = F.lower(col_of(name))
     s = F.regexp_replace(s, r"(?U)\s+(" + "|".join(venue_words) + r")$", "")
-    s = F.regexp_replace(s, r"(?U)[^\w\s]", "")
+    s = F.regexp_replace(s, r"(?U)[^\p{L}\p{N}_\s]", "")
     s = F.regexp_replace(s, r"(?U)\s+", " ")
     return F.regexp_replace(s, r"^ +| +$", "")
 

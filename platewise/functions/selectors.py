@@ -84,6 +84,10 @@ class PageTree(HTMLParser):
         self._stack = []
         self._classes = [tuple(a.get("class", "").split()) for a in self.attrs]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """`<![...]>` sections, known or not, are comments up to the next `>`."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_starttag(self, tag, attrs):
         i = len(self.tags)
         d: dict[str, str] = {}

@@ -10,15 +10,21 @@ from .pages import PageSpec, Rule, page_elements
 
 PLACE_PREFIX = "https://maps.example.com/maps/place/"
 RESULT_LINK = "a.hfpxzc"
+ANY_PLACE_LINK = "a[href*='/maps/place/']"
 
 
 def page_links(search_pages: DataFrame, prefix: str = PLACE_PREFIX, selector: str = RESULT_LINK) -> DataFrame:
-    """(page_id, url) of result links with the place prefix, distinct per page."""
-    spec = PageSpec((Rule("link", selector, attrs=("href",), text=False),))
-    el = page_elements(search_pages, spec)
+    """(page_id, url) of result links with the place prefix, distinct per page. A page whose
+    result elements give no such link is read for place links of any kind."""
+    spec = PageSpec((Rule("link", selector, attrs=("href",), text=False),
+                     Rule("other", ANY_PLACE_LINK, attrs=("href",), text=False)))
     href = F.col("attrs").getItem("href")
-    return el.where((F.col("field") == "link") & href.startswith(prefix)).select(
-        "page_id", href.alias("url")).distinct()
+
+    def links(field: str):
+        return F.collect_set(F.when(F.col("field") == field, href))
+    per_page = page_elements(search_pages, spec).where(href.startswith(prefix)).groupBy("page_id").agg(
+        links("link").alias("own"), links("other").alias("other"))
+    return per_page.select("page_id", F.explode(F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("other"))).alias("url"))
 
 
 def distinct_place_links(links: DataFrame) -> DataFrame:

@@ -214,11 +214,12 @@ def activity_quantiles(cells: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: i
         "side", "q", F.col("_v")[F.col("_i")].cast("bigint").alias("value"))
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewer URLs per restaurant, with exact row counts."""
+def approx_distinct_reviewers(reviews: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewer URLs per restaurant, with exact row counts.
+    Sketches of few reviewers keep them one by one, so small counts are all but exact."""
     url = F.when(_valid_url(), F.col("reviewer_url"))
     return reviews.groupBy("restaurant_id").agg(
-        F.approx_count_distinct(url, rsd).cast("bigint").alias("approx_reviewers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(url, F.lit(sketch_bits))), F.lit(0)).cast("bigint").alias("approx_reviewers"),
         F.count(F.lit(1)).alias("reviews_rows"))
 
 

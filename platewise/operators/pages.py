@@ -129,7 +129,7 @@ def _page_pass(spec: PageSpec, passthrough: list[str], schema: pa.Schema):
                     try:
                         rows += _extract_page(html, rules, card_chain)
                     except Exception as e:  # a malformed page must not stop the run
-                        rows.append((None, ERROR_MARK, None, -1, None, f"{type(e).__name__}: {e}"[:500], None))
+                        rows.append((None, ERROR_MARK, None, -1, None, f"{type(e).__name__}: {e}", None))
                 for card, fld, prio, pos, anchor, text, attrs in rows:
                     cols["page_id"].append(page_id)
                     cols["card_no"].append(card)
@@ -150,11 +150,11 @@ def page_elements(pages: DataFrame, spec: PageSpec, keep: tuple[str, ...] = ())
     """Element rows of `pages` (columns page_id, html and `keep`) for the given spec."""
     keep = tuple(c for c in keep if c not in ("page_id", "html"))
     src = pages.select("page_id", "html", *keep)
-    # Parsing is CPU-bound Python; a page table read as fewer splits than there are
-    # cores (one small file) is spread out first. Large inputs arrive in many splits
-    # and are parsed where they are read, without moving the markup.
+    # Parsing is CPU-bound Python; a page table in fewer files than there are cores is
+    # spread out first. Larger inputs are parsed where they are read, without moving the
+    # markup. Listing the files runs no part of the plan.
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
+    if 0 < len(src.inputFiles()) < cores:
         src = src.repartition(cores)
     out_fields = ELEMENT_FIELDS + [src.schema[c] for c in keep]
     out_schema = T.StructType(out_fields)
