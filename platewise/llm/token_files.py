@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from array import array
 from itertools import accumulate
 
@@ -21,7 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from platewise.llm.tables import small
 
@@ -40,6 +39,24 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
+class WordIds(dict):
+    """The ids of words, each encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if word.lstrip(" ").isalpha():  # needs no further splitting, so the vocabulary's model can take it
+            ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        self[word] = out = array("I", ids).tobytes()
+        return out
+
+
 class TextEncoder:
     """Encodes whole texts, asking the tokenizer only once for words that come again.
 
@@ -56,44 +73,13 @@ class TextEncoder:
         pre = self.tokenizer.pre_tokenizer
         self.splits = self.tokenizer.normalizer is None and pre is not None and pre.pre_tokenize_str("ab, c.\nd") == [
             ("ab", (0, 2)), (",", (2, 3)), ("Ġc", (3, 5)), (".", (5, 6)), ("Ċ", (6, 7)), ("d", (7, 8))]
-        self.letters = byte_letters()
-        self.words = Tokenizer(self.tokenizer.model)
-        self.words.pre_tokenizer = pre_tokenizers.Split(chr(self.letters[10]), "isolated")
-        self.fixed = {piece: self.whole(piece) for piece in ("", " ", "\n")}
-        self.splits &= len(self.fixed["\n"]) == 4
-        self.known = dict(self.fixed)
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces. Plain words need no further splitting, so they go straight to
-        the tokenizer's model."""
-        plain = [p for p in pieces if (p[1:] if p[0] == " " else p).isalpha()]
-        if plain:
-            spelled = "\n".join(plain).encode().decode("latin-1").translate(self.letters)
-            self.keep(plain, array("I", self.words.encode_batch_fast([spelled], add_special_tokens=False)[0].ids).tobytes())
-        if rest := [p for p in pieces if p not in self.known]:
-            self.keep(rest, self.whole("\n".join(rest)))
-
-    def keep(self, pieces: list[str], ids: bytes) -> None:
-        """Cut the ids of pieces that stood one on each line at the line ends."""
-        ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == int.from_bytes(self.fixed["\n"], sys.byteorder)) * 4
-        start = 0
-        for piece, end in zip(pieces, [*ends.tolist(), len(ids)], strict=True):
-            self.known[piece] = ids[start:end]
-            start = end + 4
+        self.known = WordIds(self.tokenizer)
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers."""
         if not self.splits or TANGLED.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        pieces = (text.replace("\n", "\0\n\0").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,")).split("\0")
-        if new := set(pieces).difference(self.known):
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = dict(self.fixed)
-                new = set(pieces).difference(self.known)
-            self.learn(list(new))
+            return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+        pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
         return b"".join(map(self.known.__getitem__, pieces))
 
 
