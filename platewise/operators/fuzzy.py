@@ -17,20 +17,22 @@ first shared token, with a cheap shared-character bound before the ratio.
 from __future__ import annotations
 
 import difflib
-from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import name_key
+from ..functions.text import null_if_missing, strip_ws
 from .blocks import spread_to_block_pairs
 
 # Matching settings of the collection project: name threshold and score weights.
 NAME_THRESHOLD = 85
 NAME_WEIGHT = 0.7
 ADDRESS_WEIGHT = 0.3
+_BINS = 64
 
 _OUT = T.StructType([T.StructField("restaurant_id", T.StringType()), T.StructField("other_id", T.StringType()),
                      T.StructField("name_score", T.DoubleType()), T.StructField("address_score", T.DoubleType()),
@@ -41,10 +43,13 @@ def ratio(a: str, b: str) -> float:
     return 100.0 * difflib.SequenceMatcher(None, a or "", b or "").ratio()
 
 
-def _share_bound(a: str, b: str) -> float:
-    """Upper bound of ratio(a, b) from the characters the strings share."""
-    total = len(a) + len(b)
-    return 100.0 * 2 * sum((Counter(a) & Counter(b)).values()) / total if total else 100.0
+def _character_counts(names: pd.Series) -> np.ndarray:
+    """One row per name with its characters counted in bins. Names share at most what
+    their bins share, so this bounds their ratio from above."""
+    counts = np.zeros((len(names), _BINS), np.int32)
+    for i, name in enumerate(names):
+        np.add.at(counts[i], [ord(c) % _BINS for c in name], 1)
+    return counts
 
 
 def _score_pairs(threshold: float, wn: float, wa: float):
@@ -53,25 +58,27 @@ def _score_pairs(threshold: float, wn: float, wa: float):
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
         left = pdf[pdf["_sub"] == lo]
         right = left if lo == hi else pdf[pdf["_sub"] == hi]
+        others, counts = list(right.itertuples(index=False)), _character_counts(right["name_key"])
+        lengths = counts.sum(axis=1)
         rows = []
-        for a in left.itertuples(index=False):
-            a_prefix = list(a.prefix_tokens)
-            for b in right.itertuples(index=False):
+        for a, own in zip(left.itertuples(index=False), _character_counts(left["name_key"])):
+            bound = 200.0 * np.minimum(counts, own).sum(axis=1) / (lengths + own.sum())
+            for i in np.flatnonzero(bound >= threshold - 1e-9):
+                b = others[i]
                 if a.restaurant_id == b.restaurant_id or (lo == hi and a.restaurant_id > b.restaurant_id):
                     continue
                 b_prefix = set(b.prefix_tokens)
-                if next(t for t in a_prefix if t in b_prefix) != token:
+                if next(t for t in a.prefix_tokens if t in b_prefix) != token:
                     continue  # scored in the block of the first shared token
-                if _share_bound(a.name_key, b.name_key) < threshold:
-                    continue
-                ns = ratio(a.name_key, b.name_key)
+                # The ratio depends on the order of its sides, so the smaller ID always comes first.
+                x, y = (a, b) if a.restaurant_id < b.restaurant_id else (b, a)
+                ns = ratio(x.name_key, y.name_key)
                 if ns < threshold:
                     continue
-                ad = ratio(a.address_key, b.address_key)
+                ad = ratio(x.address_key, y.address_key) if x.address_key and y.address_key else 0.0
                 s = wn * ns + wa * ad
                 if s >= threshold:
-                    x, y = sorted((a.restaurant_id, b.restaurant_id))
-                    rows.append((x, y, ns, ad, s))
+                    rows.append((x.restaurant_id, y.restaurant_id, ns, ad, s))
         return pd.DataFrame(rows, columns=["restaurant_id", "other_id", "name_score", "address_score", "score"])
     return run
 
@@ -96,10 +103,11 @@ def prefix_tokens(keys: DataFrame, threshold: float) -> DataFrame:
 
 def fuzzy_matches(restaurants: DataFrame, threshold: float = NAME_THRESHOLD, name_weight: float = NAME_WEIGHT,
                   address_weight: float = ADDRESS_WEIGHT, block_size: int = 512) -> DataFrame:
-    """Pairs (restaurant_id < other_id) judged to be the same place, with their scores."""
+    """Pairs (restaurant_id < other_id) judged to be the same place, with their scores.
+    A missing address is no evidence: its address score is 0."""
     first = restaurants.groupBy("restaurant_id").agg(F.min(F.struct("row_no", "name", "address")).alias("_f"))
     base = first.select("restaurant_id", name_key("_f.name").alias("name_key"),
-                        F.lower(F.regexp_replace(F.coalesce("_f.address", F.lit("")), r"(?U)[^\w]+", " ")).alias(
+                        F.lower(F.regexp_replace(F.coalesce(null_if_missing(strip_ws("_f.address")), F.lit("")), r"(?U)[^\w]+", " ")).alias(
                             "address_key"))
     base = base.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
     prefix = prefix_tokens(base, threshold)

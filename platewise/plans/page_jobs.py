@@ -12,7 +12,9 @@ from ..operators import collect as X
 from ..operators import identity as I
 from ..operators import links as L
 from ..operators import overview as O
+from ..operators.hours import hours_by_day
 from ..operators.pages import PageSpec, Rule, page_elements
+from ..operators.progress import collection_status
 from ..session import materialize, work_dir
 from ..sources import tables
 
@@ -209,3 +211,15 @@ SELECT i.restaurant_id, c.latest_overview, c.latest_reviews, l.last_scraped,
        (epoch_us(l.last_scraped) - epoch_us(c.latest_reviews)) / 3.6e9 AS latest_reviews_lag_hours
 FROM i LEFT JOIN c USING (restaurant_id) LEFT JOIN l USING (restaurant_id)
 """
+
+
+def flatten_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each restaurant's opening hours by day, from all its captures."""
+    return hours_by_day(tables.restaurants(spark, tables_dir, "row_no", "url", "hours"), _pages(spark, tables_dir, "overview"))
+
+
+def collection_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stopped the review collection of each restaurant, to aim the next run."""
+    return collection_status(tables.restaurants(spark, tables_dir, "row_no", "restaurant_id", "name", "url"),
+                             _pages(spark, tables_dir, "reviews"), tables.reviews(spark, tables_dir, "restaurant_id"),
+                             I.ledger_ids(tables.ledger_lines(spark, tables_dir)))

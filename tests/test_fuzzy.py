@@ -42,7 +42,7 @@ def brute(spark, threshold):
     out = set()
     for a, b in itertools.combinations(sorted(keyed), 2):
         ns = 100 * difflib.SequenceMatcher(None, keyed[a][0], keyed[b][0]).ratio()
-        ad = 100 * difflib.SequenceMatcher(None, keyed[a][1], keyed[b][1]).ratio()
+        ad = 100 * difflib.SequenceMatcher(None, keyed[a][1], keyed[b][1]).ratio() if keyed[a][1] and keyed[b][1] else 0
         if ns >= threshold and 0.7 * ns + 0.3 * ad >= threshold:
             out.add((a, b))
     return df, out
@@ -56,3 +56,17 @@ def test_matches_equal_all_pairs(spark, threshold, block_size):
     assert got == expected
     if threshold == 85:
         assert {("a8", "b1"), ("a1", "a2"), ("b5", "b6")} <= got
+        assert ("b3", "b4") not in got  # no address, no evidence
+
+
+@pytest.mark.parametrize("block_size", [1, 512])
+def test_block_size_does_not_change_scores(spark, block_size):
+    """The ratio of these made-up names is 82.4 one way and 88.2 the other."""
+    rows = [(1, "p", "joes sushi golden", "1 Main St"), (2, "q", "jose usshi golden", "1 Main St"),
+            (3, "r", "jose usshi golden", "8 Hill Rd"), (4, "s", "joes sushi golden", "8 Hill Rd")]
+    df = spark.createDataFrame(rows, "row_no long, restaurant_id string, name string, address string")
+    got = {(r.restaurant_id, r.other_id): r.name_score for r in fuzzy_matches(df, 80, block_size=block_size).collect()}
+    name = {rid: n for _, rid, n, _ in rows}
+    assert {("p", "q"), ("r", "s")} <= set(got)
+    for (a, b), score in got.items():
+        assert score == pytest.approx(100 * difflib.SequenceMatcher(None, name[a], name[b]).ratio())
