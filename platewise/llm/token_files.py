@@ -28,7 +28,7 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 4 * BLOCK_IDS
 REMEMBERED = 1_000_000
 #: Where a blank, line end, stop or comma might not begin a token of its own.
-TANGLED = re.compile(r"[\W_][.,]|\s\s|\0")
+TANGLED_STOP, TANGLED_BLANK = re.compile(r"[.,](?<=[\W_].)"), re.compile(r"\s\s")
 
 
 def byte_letters() -> dict[int, int]:
@@ -77,7 +77,8 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers."""
-        if not self.splits or TANGLED.search(text) or any(s in text for s in self.special):
+        if (not self.splits or "\0" in text or TANGLED_STOP.search(text) or TANGLED_BLANK.search(text)
+                or any(s in text for s in self.special)):
             return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
         pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
         return b"".join(map(self.known.__getitem__, pieces))
