@@ -10,12 +10,12 @@ row holds its index: the documents in it and where their ids begin.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +28,10 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 4 * BLOCK_IDS
 REMEMBERED = 1_000_000
 #: Where a blank, line end, stop or comma might not begin a token of its own.
-TANGLED_STOP, TANGLED_BLANK = re.compile(r"[.,](?<=[\W_].)"), re.compile(r"\s\s")
+TANGLED = r"[^\p{L}\p{N}][.,]|[\s\x{b}\x{85}\p{Z}]{2}"
+BEGINS_WORD = np.isin(np.arange(256), list(b" \n.,"))
+#: Bytes of text, about, that are cut into words at a time.
+CUT_BYTES = 1 << 25
 
 
 def byte_letters() -> dict[int, int]:
@@ -40,19 +43,19 @@ def byte_letters() -> dict[int, int]:
 
 
 class WordIds(dict):
-    """The ids of words, each encoded when it is first asked for."""
+    """The ids of words in UTF-8, each encoded when it is first asked for."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, byte_letters()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if word.lstrip(" ").isalpha():  # needs no further splitting, so the vocabulary's model can take it
-            ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        if word.decode().lstrip(" ").isalpha():  # needs no further splitting, so the vocabulary's model can take it
+            ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
         else:
-            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            ids = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
         self[word] = out = array("I", ids).tobytes()
         return out
 
@@ -75,18 +78,45 @@ class TextEncoder:
             ("ab", (0, 2)), (",", (2, 3)), ("Ġc", (3, 5)), (".", (5, 6)), ("Ċ", (6, 7)), ("d", (7, 8))]
         self.known = WordIds(self.tokenizer)
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as unsigned 32-bit integers."""
-        if (not self.splits or "\0" in text or TANGLED_STOP.search(text) or TANGLED_BLANK.search(text)
-                or any(s in text for s in self.special)):
-            return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-        pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
-        return b"".join(map(self.known.__getitem__, pieces))
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as unsigned 32-bit integers; a null text is empty."""
+        texts = texts.fill_null("")
+        clear = pc.invert(pc.match_substring_regex(texts, TANGLED)) if self.splits else pa.array([False] * len(texts))
+        for special in self.special:
+            clear = pc.and_not(clear, pc.match_substring(texts, special))
+        by_words = iter(self.by_words(texts.filter(clear)))
+        return [next(by_words) if ok else self.in_one_go(text.as_py()) for ok, text in zip(clear.to_pylist(), texts)]
+
+    def in_one_go(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def by_words(self, texts: pa.Array) -> list[bytes]:
+        """The texts' bytes are cut in place; each different word is looked up once."""
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
+        letters = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+        begins = BEGINS_WORD[letters]
+        begins[1:] |= letters[:-1] == ord("\n")
+        begins[ends[:-1][ends[:-1] < len(letters)]] = True
+        at = np.flatnonzero(begins)
+        words = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(np.append(at, len(letters))), pa.py_buffer(letters)])
+        words = words.dictionary_encode()
+        found = pa.array(map(self.known.__getitem__, words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        _, starts, ids = found.buffers()
+        cuts = np.frombuffer(starts, np.int64)[np.searchsorted(at, ends)].tolist()
+        ids = memoryview(ids) if ids else b""
+        return [bytes(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 _encoders: dict[str, TextEncoder] = {}
 
 
+def bounded(batch: pa.RecordBatch, size: int = CUT_BYTES) -> list[pa.RecordBatch]:
+    """The rows of (doc_id, text) in parts of about ``size`` bytes of text."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0)) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    return [batch.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(part)])]
+
+
 def shuffle_planes(ids: bytes, block_ids: int = BLOCK_IDS) -> list[bytes]:
     pack = zstandard.ZstdCompressor(level=1).compress
     size = 4 * block_ids
@@ -112,9 +142,9 @@ def _packer(file: str, end_id: int, id_type: pa.DataType, names: list[str]):
             types = [pa.int32(), pa.int64(), pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encode(text.as_py() or "") + end
+        for part in (part for batch in batches for part in bounded(batch)):
+            for doc, own in zip(part.column(0).to_pylist(), encode(part.column(1))):
+                own += end
                 docs.append(doc)
                 sizes.append(len(own) // 4)
                 ids.append(own)
