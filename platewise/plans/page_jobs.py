@@ -12,6 +12,7 @@ from ..operators import collect as X
 from ..operators import identity as I
 from ..operators import links as L
 from ..operators import overview as O
+from ..operators.changes import COMPARED, restaurant_changes
 from ..operators.hours import hours_by_day
 from ..operators.pages import PageSpec, Rule, page_elements
 from ..operators.progress import collection_status
@@ -223,3 +224,8 @@ def collection_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection_status(tables.restaurants(spark, tables_dir, "row_no", "restaurant_id", "name", "url"),
                              _pages(spark, tables_dir, "reviews"), tables.reviews(spark, tables_dir, "restaurant_id"),
                              I.ledger_ids(tables.ledger_lines(spark, tables_dir)))
+
+
+def restaurant_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What newly captured overview pages would change in the restaurant table, field by field."""
+    return restaurant_changes(tables.restaurants(spark, tables_dir, "row_no", "url", *COMPARED), _pages(spark, tables_dir, "overview"))
