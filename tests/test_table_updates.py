@@ -1,4 +1,4 @@
-"""Changes found on new captures and word lists counted from reviews, on rows made up for the test."""
+"""Changes found on new captures, merged reviews and word lists counted from reviews, on rows made up for the test."""
 
 import re
 from collections import Counter
@@ -7,9 +7,11 @@ from datetime import datetime
 import duckdb
 
 from platewise.operators.changes import COMPARED, restaurant_changes
+from platewise.operators.recapture import captured_reviews
 from platewise.operators.words import fill_top_words
+from platewise.plans.collection_jobs import update_reviews
 from platewise.plans.restaurant_jobs import fill_top_commented_words_job
-from platewise.schemas import PAGES
+from platewise.schemas import PAGES, REVIEWS, USER_MAPPING
 
 
 def test_changes_are_listed_field_by_field(spark):
@@ -57,3 +59,34 @@ def test_counted_words_match_a_plain_search(spark, sf0001):
         text = " ".join(text.lower().split())
         counts.setdefault(place, Counter()).update(w for w in known if re.search(rf"(?<![^\W_]){re.escape(w)}(?![^\W_])", text))
     assert got and got == {n: sorted(counts.get(ids[n], {}).items(), key=lambda c: (-c[1], c[0])) for n in got}
+
+
+def test_newest_version_of_each_review_wins(spark, tmp_path):
+    def day(n):
+        return datetime(2024, 1, n)
+
+    def row(seq, user, name, url, rating, text, when):
+        known = {"seq": seq, "restaurant_id": "r", "user_id": user, "reviewer_name": name, "reviewer_url": url, "rating": rating,
+                 "review_text": text, "scraped_at": when}
+        return tuple(known.get(c) for c in REVIEWS.names)
+
+    def card(name, url, stars, text):
+        return (f'<div class="jJc9Ad"><button class="al6Kxe" data-href="{url}"><div class="d4r55">{name}</div></button>'
+                f'<span class="kvMYJc" role="img" aria-label="{stars} stars"></span><span class="wiI7pd">{text}</span></div>')
+    table = spark.createDataFrame([
+        row(1, 1, "Ann", "u1", 4, "good  food", day(1)), row(2, 2, "Bob", "u2", 3, "fine", day(5)), row(3, 3, None, None, 5, None, day(1)),
+        row(4, 4, "Cy", "", 2, "x" * 60, day(1)), row(9, 1, "Ann", "u1", 4, "good food", day(2))], REVIEWS)
+    pages = [(1, "p", "reviews", day(3), card("Anna", "u1", 5, "good food") + card("Bob", "u2", 1, "bad") + card("Cy", "", 2, "x" * 50 + "y")),
+             (2, "p", "reviews", day(4), card("Dee", "u4", 4, "new") + card("Dee", "u4", 1, "later card")), (3, "q", "reviews", day(4), card("E", "u5", 1, ""))]
+    captured = captured_reviews(spark.createDataFrame(pages, PAGES),
+                                spark.createDataFrame([(1, "r", "R", "p")], "row_no long, restaurant_id string, name string, url string"))
+    mapping = spark.createDataFrame([(7, "Bob||u2", "u2")], USER_MAPPING)
+    out, saved = str(tmp_path / "out"), str(tmp_path / "saved")
+    got = {(r.reviewer_name, r.reviewer_url, r.review_text, r.rating, r.status) for r in update_reviews(table, captured, mapping, out, saved).collect()}
+    assert got == {("Anna", "u1", "good food", 5, "updated"), ("Bob", "u2", "fine", 3, "unchanged"), ("Anonymous", "", "", 5, "unchanged"),
+                   ("Cy", "", "x" * 50 + "y", 2, "updated"), ("Dee", "u4", "new", 4, "added")}
+    written = spark.read.parquet(out)
+    assert {(r.seq, r.user_id, r.reviewer_name) for r in written.collect()} == {
+        (9, 1, "Anna"), (2, 2, "Bob"), (3, 3, "Anonymous"), (4, 4, "Cy"), (10, 8, "Dee")}
+    again = update_reviews(written, captured, mapping, str(tmp_path / "again"), saved)
+    assert {r.status for r in again.collect()} == {"unchanged"} and again.count() == 5
