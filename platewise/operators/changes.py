@@ -28,12 +28,12 @@ def restaurant_changes(restaurants: DataFrame, overview_pages: DataFrame) -> Dat
     fields = [f for f in COMPARED if f != "reviews_count"]  # read together with the rating
     new = overview_fields(latest_snapshots(filled), fields).select("url", F.struct(*COMPARED).alias("new"))
 
-    def pair(field):
-        before, after = (null_if_missing(collapse_ws(F.col(side)[field])) for side in ("old", "new"))
-        same = before.eqNullSafe(after)
-        if field in NUMBERS:
-            same |= F.coalesce(NUMBERS[field](before) == NUMBERS[field](after), F.lit(False))
-        return F.struct(F.lit(field).alias("field"), before.alias("old_value"), after.alias("new_value"), same.alias("same"))
-    pairs = old.join(new, "url").select("url", F.inline(F.array(*map(pair, COMPARED))))
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col("old")[f].alias("old_value"), F.col("new")[f].alias("new_value"))
+                      for f in COMPARED])
+    rows = old.join(new, "url").select("url", F.inline(pairs)).withColumns(
+        {side: null_if_missing(collapse_ws(side)) for side in ("old_value", "new_value")})
+    same = F.col("old_value").eqNullSafe(F.col("new_value"))
+    for field, parse in NUMBERS.items():
+        same |= (F.col("field") == field) & F.coalesce(parse("old_value") == parse("new_value"), F.lit(False))
     change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "lost").otherwise("changed")
-    return pairs.where(~F.col("same")).select("url", "field", "old_value", "new_value", change.alias("change"))
+    return rows.where(~same).select("url", "field", "old_value", "new_value", change.alias("change"))
