@@ -21,8 +21,9 @@ def word_count(text: Column) -> Column:
 
 
 def prose_weight(text: Column, size: Column) -> Column:
-    """A quality weight in (0, 1]: highest for a mean word length near six letters."""
-    return F.coalesce(1 / (1 + F.abs(F.length(text) / size - 6) / 6), F.lit(1.0))
+    """A quality weight in (0, 1]: highest for a mean word length near six letters,
+    and 1 for a text without words."""
+    return F.coalesce(1 / (1 + F.abs(F.try_divide(F.length(text), size) - 6) / 6), F.lit(1.0))
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
@@ -50,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
               .withColumn("open", F.sum("weight").over(everything) - F.sum("weight").over(up_to))
               .withColumn("full", F.sum("limit").over(up_to) + F.col("full_at") * F.col("open") <= F.col("budget")))
     left = F.col("budget") - F.sum(F.when(F.col("full"), F.col("limit")).otherwise(0.0)).over(everything)
-    level = left / F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything)
+    level = F.try_divide(left, F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything))
     target = F.when(F.col("full"), F.col("limit")).otherwise(F.least("limit", F.col("weight") * F.col("level")))
     return filled.withColumn("level", F.when(~F.col("full"), level)).select("source", "source_size", target.alias("target"))
 
