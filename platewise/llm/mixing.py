@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platewise.llm.tables import save, small
 
 WORDS = r"[^\x20\x09-\x0D]+"
-KEY_RANGES = 1024
+RANGES_PER_E = 512
 
 
 def word_count(text: Column) -> Column:
@@ -27,10 +27,17 @@ def prose_weight(text: Column, size: Column) -> Column:
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
-    """``1 - exp(-E / weight)`` for an exponential E drawn from the id: it orders rows as
-    ``E / weight`` does, lies in [0, 1], and is the same in every run."""
+    """``E / weight`` for an exponential E drawn from the id, the same in every run. It has
+    no upper bound, so that keys of very small weights stay apart."""
     uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(2**53)
-    return 1 - F.pow(uniform, 1 / weight)
+    return -F.ln(uniform) / weight
+
+
+def key_range(key: Column) -> Column:
+    """Numbers ranges of keys that grow by the same factor. Whatever the weights, no range is
+    expected to hold more than 1 in ``e * RANGES_PER_E`` rows of a source, as the density of
+    an exponential's logarithm is at most 1 / e."""
+    return F.floor(F.ln(F.greatest(key, F.lit(1e-300))) * RANGES_PER_E)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -59,7 +66,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 def source_cuts(rows: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """``source, source_size, target, epochs, cut`` from rows of (source, size, key): every
     row is taken ``epochs`` times, and once more if its key is at most ``cut``."""
-    ranges = save(rows.groupBy("source", F.least(F.floor(F.col("key") * KEY_RANGES), F.lit(KEY_RANGES - 1)).alias("range"))
+    ranges = save(rows.groupBy("source", key_range(F.col("key")).alias("range"))
                   .agg(F.sum("size").alias("size"), F.max("key").alias("top")), "key-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -72,7 +79,7 @@ def source_cuts(rows: DataFrame, weights: tuple[float, ...], share: float, most:
     whole = placed.where("end <= rest").groupBy("source").agg(F.max("top").alias("cut"))
     split = small(placed.where("end > rest and end - size < rest")
                   .select(F.col("source").alias("of"), F.col("range").alias("in"), (F.col("rest") - F.col("end") + F.col("size")).alias("room")))
-    inside = (F.col("source").eqNullSafe(F.col("of"))) & (F.least(F.floor(F.col("key") * KEY_RANGES), F.lit(KEY_RANGES - 1)) == F.col("in"))
+    inside = (F.col("source").eqNullSafe(F.col("of"))) & (key_range(F.col("key")) == F.col("in"))
     tied = rows.join(split, inside).groupBy("source", "key", "room").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size")
     part = tied.withColumn("before", before).where("before + size / 2 <= room").groupBy("source").agg(F.max("key").alias("cut"))
