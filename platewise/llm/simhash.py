@@ -132,8 +132,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3, blocks: in
 
 
 def one_of_each(docs: DataFrame, words: int = 3, radius: int = 3, blocks: int = 4) -> DataFrame:
-    """The rows of ``docs`` that name their group of near duplicates, with their own columns.
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay."""
-    named = docs.where("doc_id is not null")
-    kept = near_duplicates(named, words, radius, blocks).where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """One row of each group of near duplicates in ``docs``, with its own columns: the one with
+    the smallest doc_id. Rows are told apart by a number of their own, so different texts that
+    share a doc_id, or have none, are each judged by their text."""
+    rows = save(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), F.col("doc.text").alias("text")), words, radius, blocks)
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
