@@ -13,13 +13,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected, grouped
 from platewise.llm.tables import save, small
 
 SHARD = 512
+QUERIES = 8
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -93,19 +94,46 @@ def _shard_links(radius: int):
     return search
 
 
+def _keys(masks: list[int], *within: str) -> Column:
+    return F.explode(F.array(*(F.xxhash64(*within, F.lit(i), F.col("print").bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m)))
+                               for i, m in enumerate(masks))))
+
+
+def _split(keyed: DataFrame, radius: int) -> DataFrame:
+    """Crowded keys made more specific. Of ``radius + 1`` classes of bits, two fingerprints
+    within the radius agree on one at least, so they still meet; each pass deals the bits to
+    classes that cut across the blocks and the classes before."""
+    n = radius + 1
+    for step in (1, n):
+        crowded = save(keyed.groupBy(F.col("key").alias("of")).count().where(F.col("count") > SHARD).select("of"), "crowded-keys")
+        if crowded.isEmpty():
+            break
+        crowded, masks = small(crowded), [sum(1 << i for i in range(64) if i // step % n == c) for c in range(n)]
+        finer = keyed.join(crowded, F.col("key") == F.col("of"), "left_semi").select("print", _keys(masks, "key").alias("key"))
+        keyed = save(keyed.join(crowded, F.col("key") == F.col("of"), "left_anti").unionByName(finer), "fingerprint-keys")
+    return keyed
+
+
 def _links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Keys that stay crowded get several trees, and each tree's queries several tasks."""
     size = 64 // blocks
     whole = [((1 << (64 if i == blocks - 1 else size * (i + 1))) - 1) & ~((1 << size * i) - 1) for i in range(blocks)]
     masks = [sum(whole[i] for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
-    keys = F.array(*(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m))) for i, m in enumerate(masks)))
-    keyed = save(prints.select("print", F.explode(keys).alias("key")), "fingerprint-keys")
-    hot = keyed.groupBy("key").count().where(F.col("count") > SHARD).select(
-        F.col("key").alias("of"), F.ceil(F.col("count") / SHARD).cast("int").alias("trees"))
-    dealt = (keyed.join(small(save(hot, "hot-keys")), F.col("key") == F.col("of"), "left").withColumn("trees", F.coalesce("trees", F.lit(1)))
-             .select("key", "print", "trees", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree")))
-    shards = keyed.count() // SHARD + 1
-    return (dealt.select("print", (F.pmod(F.xxhash64("print"), F.col("trees")) == F.col("tree")).alias("in_tree"),
-                         F.pmod(F.xxhash64("key", "tree"), F.lit(shards)).alias("shard"))
+    keyed = _split(save(prints.select("print", _keys(masks).alias("key")), "fingerprint-keys"), radius)
+    hot = save(keyed.groupBy("key").count().where(F.col("count") > SHARD).select(
+        F.col("key").alias("of"), "count", F.ceil(F.col("count") / SHARD).alias("trees"),
+        F.ceil(F.col("count") / (QUERIES * SHARD)).alias("parts")), "hot-keys")
+    tree, part = F.pmod(F.xxhash64("print"), F.col("trees")), F.pmod(F.xxhash64("print", F.lit(1)), F.col("parts"))
+    places = F.array_union(F.transform(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1), lambda t: F.struct(t.alias("tree"), part.alias("part"))),
+                           F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(tree.alias("tree"), p.alias("part"))))
+    one = F.lit(1).cast("long")
+    dealt = (keyed.join(small(hot.drop("count")), F.col("key") == F.col("of"), "left")
+             .withColumn("trees", F.coalesce("trees", one)).withColumn("parts", F.coalesce("parts", one))
+             .select("key", "print", tree.alias("own"), F.explode(places).alias("at")))
+    more = hot.agg(F.sum(F.col("count") * (F.col("trees") + F.col("parts")))).first()[0] or 0
+    shards = (keyed.count() + more) // SHARD + 1
+    return (dealt.select("print", (F.col("own") == F.col("at.tree")).alias("in_tree"),
+                         F.pmod(F.xxhash64("key", "at.tree", "at.part"), F.lit(shards)).alias("shard"))
             .groupBy("shard").applyInArrow(_shard_links(radius), "a bigint, b bigint"))
 
 
