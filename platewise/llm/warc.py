@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.tables import save, small
+
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_BYTES = 1000
 
@@ -51,14 +53,18 @@ def records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record, read from the archive: page_id, payload_bytes, payload_digest
-    (SHA-1), record_type, refers_to. Length and digest are taken from the stored payload,
-    whose bytes must still match their address."""
-    stored = spark.read.parquet(f"{path}/payloads").select(
-        "address", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
-        F.assert_true(F.sha2("payload", 256) == F.col("address"), "a stored payload does not match its address").alias("intact"))
-    headers = spark.read.parquet(f"{path}/headers")
-    field = lambda name, value: F.nullif(F.regexp_extract("header", f"\r\n{name}: {value}\r\n", 1), F.lit(""))
-    return headers.join(stored.where("intact is null"), "address").select(
-        "page_id", "payload_bytes", "payload_digest", field("WARC-Type", "(\\w+)").alias("record_type"),
-        field("WARC-Refers-To", "<urn:page:(.*?)>").cast(headers.schema["page_id"].dataType).alias("refers_to"))
+    """One row per record, read from the records as put together again: page_id,
+    payload_bytes, payload_digest (SHA-1), record_type, refers_to. A response's payload must
+    match the digest in its header; a revisit has the length of the response it repeats."""
+    whole = records(spark, path)
+    head = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    field = lambda name, value: F.nullif(F.regexp_extract("head", f"\r\n{name}: {value}\r\n", 1), F.lit(""))
+    before = F.octet_length("head") + len("\r\n\r\n" + HTTP)
+    payload = F.substring("record", before + 1, F.octet_length("record") - before - len("\r\n\r\n"))
+    read = whole.withColumn("head", head).select(
+        "page_id", field("WARC-Type", "(\\w+)").alias("record_type"), field("WARC-Payload-Digest", "sha1:(\\w+)").alias("payload_digest"),
+        field("WARC-Refers-To", "<urn:page:(.*?)>").cast(whole.schema["page_id"].dataType).alias("refers_to"), payload.alias("payload"))
+    intact = F.assert_true((F.col("record_type") == "revisit") | (F.sha1("payload") == F.col("payload_digest")), "a payload does not match its digest")
+    index = save(read.where(intact.isNull()).withColumn("n", F.octet_length("payload").cast("long")).drop("payload"), "archive-records")
+    sizes = save(index.where("record_type = 'response'").select(F.col("payload_digest").alias("of"), F.col("n").alias("payload_bytes")).distinct(), "payload-sizes")
+    return index.join(small(sizes), F.col("payload_digest") == F.col("of")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
