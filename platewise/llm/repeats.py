@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once, judged by suffix order.
+"""Remove passages that occur more than once, judged by sorted windows.
 
 A byte goes if a string of ``length`` bytes covers it that also starts elsewhere. Such
 strings are found in two steps:
@@ -6,9 +6,8 @@ strings are found in two steps:
 1. Every window of ``length`` bytes picks an anchor, its smallest ``ANCHOR``-byte hash. Equal
    windows pick equal anchors, and neighbouring windows mostly share one, so the corpus shrinks
    to one row for each run of windows. Runs that are equal as a whole are repeats.
-2. Runs with one anchor but different bytes may still overlap. Their suffixes are sorted and
-   the longest-previous-factor array is read off: in suffix order, the nearest smaller
-   position is the earlier match.
+2. Runs with one anchor but different bytes may still overlap. Their windows are sorted, equal
+   ones by position, so that a window's neighbours show whether it also starts earlier or later.
 """
 
 from __future__ import annotations
@@ -107,7 +106,7 @@ def _run_finder(length: int):
     return find
 
 
-def previous_factors(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of the segments, in order: whether an earlier one equals it, and
     whether a later one does."""
     text = b"".join(segments)
@@ -126,7 +125,7 @@ def previous_factors(segments: list[bytes], length: int) -> tuple[np.ndarray, np
 def _shard_repeats(length: int, keep_first: bool):
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("check", "ascending"), ("start", "ascending")])
-        earlier, later = previous_factors(rows["segment"].to_pylist(), length)
+        earlier, later = equal_windows(rows["segment"].to_pylist(), length)
         gone = np.flatnonzero(earlier if keep_first else earlier | later)
         windows = rows["n"].to_numpy().astype(np.int64)
         of = np.searchsorted(np.cumsum(windows), gone, side="right")
