@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import decontaminate, exact_dedup, line_dedup, mixing, quality, repeats, simhash, token_files, url_filter, warc
+from platewise.llm import (decontaminate, exact_dedup, hard_negatives, line_dedup, mixing, quality, repeats, simhash, token_files, url_filter,
+                           warc, whitening)
 from platewise.session import work_dir
 
 #: host, path, verdict
@@ -81,3 +82,16 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with what stays once all repeated passages of 200 bytes or more are gone."""
     left = repeats.without_repeats(_table(spark, tables_dir, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four main components, each scaled to variance 1."""
+    placed = whitening.whitened(_table(spark, tables_dir, "embeddings"), components=4)
+    return placed.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. Every seventh gets the next label first, so
+    that labels don't simply repeat what the vectors say."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
