@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import (decontaminate, exact_dedup, hard_negatives, line_dedup, mixing, quality, repeats, simhash, token_files, url_filter,
-                           warc, whitening)
+from platewise.llm import (decontaminate, exact_dedup, hard_negatives, jaccard, line_dedup, mixing, quality, repeats, simhash, token_files,
+                           url_filter, warc, whitening)
 from platewise.session import work_dir
 
 #: host, path, verdict
@@ -90,6 +90,11 @@ def whitened_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.withColumn("deviation", F.col("deviation").try_cast("bigint"))
 
 
+def similar_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 85 percent of their four-word shingles."""
+    return jaccard.similar_texts(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
 def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives for every fiftieth embedding. Every seventh gets the next label first, so
     that labels don't simply repeat what the vectors say."""
