@@ -10,6 +10,7 @@ of the page, script and style content is not text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -17,6 +18,9 @@ VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input
                        "source", "track", "wbr"})
 RAW_TEXT_TAGS = frozenset({"script", "style"})
 
+# Numeric references with this many digits name no character; browsers show U+FFFD for them.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+
 _ATTR = re.compile(r"""\[\s*([^\s~|^$*!=\]]+)\s*(?:([\^$*]?=)\s*(?:'([^']*)'|"([^"]*)"|([^\]\s]*))\s*)?\]""")
 _TOKEN = re.compile(r"""(?:\[[^\]]*\]|[^\s\[])+""")
 
@@ -76,7 +80,9 @@ class PageTree(HTMLParser):
         self.end: list[int] = []
         self.chunks: list[str] = []
         self._stack: list[int] = []
-        self.feed(html)
+        self._open: Counter[str] = Counter()
+        self._above: dict[Compound, dict[int, int]] = {}
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self.close()
         n = len(self.chunks)
         for j in self._stack:
@@ -100,19 +106,22 @@ class PageTree(HTMLParser):
         self.end.append(len(self.chunks))
         if tag not in VOID_TAGS:
             self._stack.append(i)
+            self._open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self._stack and self._stack[-1] == len(self.tags) - 1:
             self._stack.pop()
+            self._open[tag] -= 1
 
     def handle_endtag(self, tag):
-        if not any(self.tags[j] == tag for j in self._stack):
+        if not self._open[tag]:
             return
         n = len(self.chunks)
         while self._stack:
             j = self._stack.pop()
             self.end[j] = n
+            self._open[self.tags[j]] -= 1
             if self.tags[j] == tag:
                 break
 
@@ -147,6 +156,19 @@ class PageTree(HTMLParser):
                 return False
         return True
 
+    def above(self, i: int, c: Compound) -> int:
+        """The nearest ancestor of node i that matches, or -1. Nodes passed on the way keep
+        the answer, so deep pages are climbed only once."""
+        known, passed, found = self._above.setdefault(c, {}), [], None
+        while found is None:
+            found = known.get(i)
+            if found is None:
+                passed.append(i)
+                i = self.parent[i]
+                found = i if i < 0 or self.matches(i, c) else None
+        known.update(dict.fromkeys(passed, found))
+        return found
+
     def match_chain(self, i: int, chain: tuple[Compound, ...]) -> int | None:
         """Match node i against the selector; returns the node matched by the first
         compound (i itself for a one-part selector), or None."""
@@ -154,9 +176,7 @@ class PageTree(HTMLParser):
             return None
         node = i
         for c in reversed(chain[:-1]):
-            node = self.parent[node]
-            while node >= 0 and not self.matches(node, c):
-                node = self.parent[node]
+            node = self.above(node, c)
             if node < 0:
                 return None
         return node

@@ -42,6 +42,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
+def not_blank(c: Column | str) -> Column:
+    """Whether there is anything but white space; false for null."""
+    return F.coalesce(col_of(c).rlike(r"(?U)\S"), F.lit(False))
+
+
 def is_missing(c: Column | str) -> Column:
     """True for null or a standard missing-value token (compared exactly)."""
     c = col_of(c)

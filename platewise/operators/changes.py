@@ -24,9 +24,9 @@ def restaurant_changes(restaurants: DataFrame, overview_pages: DataFrame) -> Dat
     parsed.
     """
     old = restaurants.groupBy("url").agg(F.max_by(F.struct(*COMPARED), "row_no").alias("old"))
-    filled = overview_pages.where(F.col("html").rlike(r"(?U)\S")).join(restaurants.select("url"), "url", "left_semi")
+    known = overview_pages.join(restaurants.select("url"), "url", "left_semi")
     fields = [f for f in COMPARED if f != "reviews_count"]  # read together with the rating
-    new = overview_fields(latest_snapshots(filled), fields).select("url", F.struct(*COMPARED).alias("new"))
+    new = overview_fields(latest_snapshots(known), fields).select("url", F.struct(*COMPARED).alias("new"))
 
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col("old")[f].alias("old_value"), F.col("new")[f].alias("new_value"))
                       for f in COMPARED])

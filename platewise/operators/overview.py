@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import keys
 from ..functions.text import match_or_null, na_if_empty, strip_ws
-from .pages import PAGE_MARK, PageSpec, Rule, page_elements
+from ..session import materialize
+from .pages import ERROR_MARK, PAGE_MARK, PageSpec, Rule, page_elements
 
 # Selectors tried in order for the cuisine or category label.
 CUISINE_SELECTORS = ("button.DkEaL", "button[jsaction*='category']", "div.fontBodyMedium button",
@@ -205,13 +206,15 @@ RECIPES = {
 
 def overview_fields(pages: DataFrame, fields: list[str], keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """One row per page with the requested fields (`rating` gives rating and
-    reviews_count; `mentions` gives an array of (word, mentions))."""
+    reviews_count; `mentions` gives an array of (word, mentions)), and in `failure` why
+    a page could not be read."""
     recipes = [RECIPES[f]() for f in fields]
     spec = PageSpec(tuple(r for rec in recipes for r in rec.rules))
     elements = page_elements(pages, spec, keep)
     aggs = [a() for rec in recipes for a in rec.aggs]
-    per_page = elements.groupBy("page_id", *keep).agg(*aggs, F.count_if(_is(PAGE_MARK)).alias("_pages"))
-    return per_page.select("page_id", *keep, *[f() for rec in recipes for f in rec.final])
+    per_page = elements.groupBy("page_id", *keep).agg(*aggs, F.count_if(_is(PAGE_MARK)).alias("_pages"),
+                                                         F.min(F.when(_is(ERROR_MARK), F.col("text"))).alias("failure"))
+    return per_page.select("page_id", *keep, *[f() for rec in recipes for f in rec.final], "failure")
 
 
 LISTING = ["name", "address", "price_range", "website", "menu"]
@@ -219,11 +222,22 @@ ALL_FIELDS = ["name", "address", "rating", "price_range", "cuisine", "phone", "w
               "dining_options", "menu", "thumbnail_image_url", "mentions"]
 
 
-def restaurants_from_pages(pages: DataFrame) -> DataFrame:
-    """The 16-column restaurant row of each overview page (plus page_id), missing fields `N/A`."""
+def restaurants_and_failures(pages: DataFrame) -> DataFrame:
+    """The 16-column restaurant row of each overview page with its page_id, missing fields `N/A`,
+    and in `failure` why a page could not be read."""
     from ..functions.lists import join_mentions
     from ..schemas import RESTAURANT_COLUMNS
     f = overview_fields(pages, ALL_FIELDS)
     f = f.withColumn("restaurant_id", keys.restaurant_id_from_url("url")).withColumn(
         "top_commented_words", join_mentions("mentions"))
-    return f.select("page_id", *RESTAURANT_COLUMNS)
+    return f.select("page_id", *RESTAURANT_COLUMNS, "failure")
+
+
+def restaurants_from_pages(pages: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The restaurant row of each overview page. With `quarantine`, a new folder, the pages that
+    could not be read are written there with the reason, from the same parse."""
+    rows = restaurants_and_failures(pages)
+    if quarantine:
+        rows = materialize(rows)
+        rows.where("failure is not null").select("page_id", "url", F.col("failure").alias("reason")).write.parquet(quarantine)
+    return rows.drop("failure")

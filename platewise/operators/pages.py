@@ -6,8 +6,8 @@ repeated container such as a review card), field, priority (the rule's place
 in its fallback list), pos (document order), anchor (the node matched by the
 selector's first part, or the ancestor a rule asks for), text and attributes.
 Every page also gets a `__page__` row and every container a `__card__` row, so
-later aggregations see pages and cards without matches. A page that fails to
-parse gets an `__error__` row and the run goes on.
+later aggregations see pages and cards without matches. A page without markup, or
+one that fails to parse, gets an `__error__` row with the reason and the run goes on.
 
 Everything after this pass is ordinary DataFrame work; select only needed
 columns and filter pages before calling it, because predicates do not pass
@@ -16,7 +16,7 @@ through a Python stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field as dc_field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from ..functions.selectors import PageTree, parse_selector
 PAGE_MARK = "__page__"
 CARD_MARK = "__card__"
 ERROR_MARK = "__error__"
+NO_MARKUP = "no_html"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,6 @@ class Rule:
 class PageSpec:
     rules: tuple[Rule, ...]
     card_selector: str | None = None
-    extra: tuple[str, ...] = dc_field(default=())
 
 
 ELEMENT_FIELDS = [
@@ -81,12 +81,9 @@ def _extract_page(html: str, rules, card_chain):
                 card_no += 1
                 card_pos[i] = card_no
                 out.append((card_no, CARD_MARK, None, i, None, None, None))
-        if card_pos:
-            for i in range(n):
-                p = tree.parent[i]
-                while p >= 0 and p not in card_pos:
-                    p = tree.parent[p]
-                card_of[i] = card_pos.get(p) if p >= 0 else None
+        for i in range(n):
+            p = tree.parent[i]
+            card_of[i] = card_pos.get(p, card_of[p]) if p >= 0 else None
     for rule, chain, anc in rules:
         seen = set()
         for i in range(n):
@@ -125,11 +122,13 @@ def _page_pass(spec: PageSpec, passthrough: list[str], schema: pa.Schema):
             for row in range(batch.num_rows):
                 page_id, html = d["page_id"][row], d["html"][row]
                 rows = [(None, PAGE_MARK, None, -1, None, None, None)]
-                if html is not None:
+                if html is None or html.isspace() or not html:
+                    rows.append((None, ERROR_MARK, None, -1, None, NO_MARKUP, None))
+                else:
                     try:
                         rows += _extract_page(html, rules, card_chain)
                     except Exception as e:  # a malformed page must not stop the run
-                        rows.append((None, ERROR_MARK, None, -1, None, f"{type(e).__name__}: {e}", None))
+                        rows.append((None, ERROR_MARK, None, -1, None, f"parse_error: {type(e).__name__}: {e}", None))
                 for card, fld, prio, pos, anchor, text, attrs in rows:
                     cols["page_id"].append(page_id)
                     cols["card_no"].append(card)

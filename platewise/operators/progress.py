@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import not_blank
 from .cards import card_rows
 from .collect import first_restaurant_per_url
 
@@ -20,8 +21,7 @@ def collection_status(restaurants: DataFrame, review_pages: DataFrame, reviews:
     places = first_restaurant_per_url(restaurants).withColumnRenamed("restaurant_name", "name")
     owners = places.groupBy("restaurant_id").agg(F.min("row_no").alias("_first_row"))
     loaded = reviews.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("review_rows"))
-    filled = F.coalesce(F.col("html").rlike(r"\S"), F.lit(False))
-    captures = review_pages.select("url", filled.alias("_filled")).groupBy("url").agg(F.max("_filled").alias("_filled"))
+    captures = review_pages.select("url", not_blank("html").alias("_filled")).groupBy("url").agg(F.max("_filled").alias("_filled"))
     cards = card_rows(review_pages).where("valid").groupBy("url").agg(F.count(F.lit(1)).alias("valid_cards"))
     done = finished.select("restaurant_id", F.lit(True).alias("finished")).distinct()
     all_facts = (places.join(owners, "restaurant_id", "left").join(loaded, "restaurant_id", "left")

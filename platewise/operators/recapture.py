@@ -9,7 +9,7 @@ from ..functions.lists import join_list
 from ..functions.text import collapse_ws
 from ..schemas import REVIEW_SOURCE, REVIEWS
 from ..session import materialize
-from .cards import card_details, card_rows
+from .cards import card_rows, detail_columns
 from .collect import attach_restaurant
 from .identity import DEDUPE_PREFIX
 
@@ -18,7 +18,7 @@ def captured_reviews(review_pages: DataFrame, restaurants: DataFrame) -> DataFra
     """The valid cards of all captures as review rows without numbers, with page_id and card_no."""
     cards = card_rows(attach_restaurant(review_pages, restaurants), keep=("restaurant_id", "restaurant_name", "fetched_at"))
     cards = materialize(cards.where("valid"))
-    rows = cards.join(card_details(cards), ["page_id", "card_no"])
+    rows = cards.select("*", *detail_columns())
     made = {"seq": F.lit(None), "user_id": F.lit(None), "source": F.lit(REVIEW_SOURCE), "scraped_at": F.col("fetched_at"),
             "recommended_dishes": join_list("recommended_dishes", "")}
     return rows.select("page_id", "card_no", *[made.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in REVIEWS])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
+from ..functions.text import not_blank
 from ..operators import cards as C
 from ..operators import collect as X
 from ..operators import identity as I
@@ -14,7 +14,7 @@ from ..operators import links as L
 from ..operators import overview as O
 from ..operators.changes import COMPARED, restaurant_changes
 from ..operators.hours import hours_by_day
-from ..operators.pages import PageSpec, Rule, page_elements
+from ..operators.pages import NO_MARKUP, PageSpec, Rule, page_elements
 from ..operators.progress import collection_status
 from ..session import materialize, work_dir
 from ..sources import tables
@@ -41,8 +41,7 @@ def page_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def isolate_failed_pages(pages: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Every page once with accepted and reason; rejected pages optionally written aside."""
-    blank = F.col("html").isNull() | (strip_ws("html") == "")
-    reason = F.when(blank, F.lit("no_html")).when(~F.coalesce(F.col("tab").isin(*KNOWN_TABS), F.lit(False)),
+    reason = F.when(~not_blank("html"), F.lit(NO_MARKUP)).when(~F.coalesce(F.col("tab").isin(*KNOWN_TABS), F.lit(False)),
                                                   F.lit("unknown_tab"))
     out = pages.select("page_id", "url", "tab", reason.isNull().alias("accepted"), reason.alias("reason"))
     if quarantine_path:
@@ -164,13 +163,13 @@ WHERE p.tab = 'reviews'
 
 
 def extract_restaurants_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.restaurants_from_pages(_pages(spark, tables_dir, "overview"))
+    return O.restaurants_from_pages(_pages(spark, tables_dir, "overview"), f"{work_dir(spark, 'restaurants')}/quarantine")
 
 
 def extract_reviews_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rest = tables.restaurants(spark, tables_dir, "row_no", "restaurant_id", "name", "url")
     mapping = tables.user_mapping(spark, tables_dir, "user_id", "reviewer_identifier", "reviewer_url")
-    reviews, _ = X.reviews_from_pages(_pages(spark, tables_dir), rest, mapping)
+    reviews, _ = X.reviews_from_pages(_pages(spark, tables_dir), rest, mapping, quarantine=f"{work_dir(spark, 'reviews')}/quarantine")
     return reviews
 
 

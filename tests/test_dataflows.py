@@ -19,7 +19,7 @@ from platewise.sources import tables
 def _latest_overview_urls(sf):
     path = os.path.join(sf, "place_pages.parquet")
     return dict(duckdb.sql(f"""SELECT url, arg_max(page_id, (fetched_at, page_id)) FROM read_parquet('{path}')
-                               WHERE tab = 'overview' GROUP BY url""").fetchall())
+                               WHERE tab = 'overview' AND regexp_matches(html, '\\S') GROUP BY url""").fetchall())
 
 
 def _qualified_urls(spark, sf):
@@ -32,7 +32,7 @@ def test_refresh_extracts_latest_page_of_each_qualified_url(spark, sf001):
     got = {r.url: r.page_id for r in fresh.collect()}
     latest = _latest_overview_urls(sf001)
     qualified = _qualified_urls(spark, sf001)
-    assert got == {u: p for u, p in latest.items() if u in qualified}
+    assert got == {u: latest.get(u) for u in qualified}
     assert fresh.count() == len(got)
 
 
