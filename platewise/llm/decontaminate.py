@@ -23,13 +23,13 @@ SPAN = pa.list_(pa.struct([(k, pa.int32()) for k in ("first", "last", "start", "
 _automata: dict[str, ahocorasick.Automaton] = {}
 
 
-def _item_windows(n: int):
+def _item_windows(n: int, least: int):
     def cut(batches):
         for batch in batches:
             ids, windows = [], []
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 words = (text or b"").translate(FOLD).split()
-                for i in range(max(len(words) - n, 0) + 1 if words else 0):
+                for i in range(max(len(words) - n, 0) + 1 if len(words) >= max(least, 1) else 0):
                     ids.append(item)
                     windows.append(b" ".join(words[i:i + n]))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(windows, pa.binary())], ["item", "window"])
@@ -81,17 +81,18 @@ def _finder(patterns):
     return find
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, pattern_bytes: int = PATTERN_BYTES) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, least: int = 1, pattern_bytes: int = PATTERN_BYTES) -> DataFrame:
     """``docs`` with one more column, ``passages``: a list of ``FOUND`` structs.
 
     A passage is ``window`` consecutive words of an item (all words of a shorter one),
     compared in lower case without punctuation. The list has one entry for each
     automaton: windows are dealt over as many as keep each under ``pattern_bytes`` of
-    patterns, so memory has a bound for any benchmark. A null text has no words, an item
+    patterns, so memory has a bound for any benchmark, whose windows pass through the
+    driver one automaton at a time. Items of fewer than ``least`` words are not searched for. A null text has no words, an item
     without words or without id finds nothing, and repeated rows get equal results.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
-    windows = save(items.mapInArrow(_item_windows(window), "item string, window binary").groupBy("window")
+    windows = save(items.mapInArrow(_item_windows(window, least), "item string, window binary").groupBy("window")
                    .agg(F.collect_set("item").alias("items")), "item-windows")
     total = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     parts = total // pattern_bytes + 1
@@ -113,8 +114,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
                         F.array_sort(F.array_distinct(F.flatten("passages.items"))).alias("items"), at.alias("spans"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with their own columns."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, least: int = 8) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with their own columns. Items of fewer
+    than ``least`` words, such as one name, are no evidence: clean texts hold them too."""
     rows = docs.select(F.struct("*").alias("doc"), "text")
     clean = F.forall("passages", lambda p: F.size(p["spans"]) == 0)
-    return benchmark_passages(rows, benchmark, window).where(clean).select("doc.*")
+    return benchmark_passages(rows, benchmark, window, least).where(clean).select("doc.*")

@@ -16,8 +16,13 @@ SKETCH_BITS = 12
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+def trimmed(line: Column) -> Column:
+    """Without outer blanks, among them the carriage return that ends lines in some files."""
+    return F.btrim(line, F.lit(" \t\r\v\f"))
+
+
 def line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(trimmed(line))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -39,7 +44,7 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     """
     text_lines = F.split("text", "\n")
     lines = save(docs.select("doc_id", F.xxhash64(site).alias("site"), F.explode(text_lines).alias("text"))
-                 .where(F.trim("text") != "").select("doc_id", "site", line_hash(F.col("text")).alias("line")), "line-sites")
+                 .where(trimmed(F.col("text")) != "").select("doc_id", "site", line_hash(F.col("text")).alias("line")), "line-sites")
     shared = save(shared_lines(lines.select("line", "site"), min_sites), "shared-lines")
     found = (lines.join(shared, "line").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("shared")))
     kept = F.filter(text_lines, lambda line: ~F.coalesce(F.array_contains("shared", line_hash(line)), F.lit(False)))

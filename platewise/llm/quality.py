@@ -2,12 +2,14 @@
 
 Heuristic labellers vote on every document. Expectation maximisation over all vote
 patterns estimates how far each labeller can be trusted, and the resulting label
-probabilities train a linear scorer on hashed word shapes.
+probabilities train a linear scorer on hashed words, word pairs and letter triples. Scrambled copies of the
+training texts serve as bad examples, so that letters without words score low.
 """
 
 from __future__ import annotations
 
 import operator
+import random
 import zlib
 from collections import Counter
 
@@ -19,16 +21,18 @@ from pyspark.sql import functions as F
 SYMBOLS = b"#$%&*+<=>@[\\]^_`{|}~"
 CAPITALS = bytes(range(65, 91))
 SIGNS = frozenset(bytes([c]) for c in SYMBOLS)
-#: Letters count by case, digits as one; other signs stay what they are.
-SHAPE = bytes(97 if c >= 128 or 97 <= c <= 122 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
+#: All digits count as one.
+PLAIN = bytes(48 if 48 <= c <= 57 else c for c in range(256))
 #: A statistic up to the first number votes for good text, from the second on for bad text.
 LABELLERS = {"symbols": (0.01, 0.02), "capitals": (0.1, 0.2), "exclamations": (0.02, 0.05), "repeated neighbours": (0.05, 0.1),
              "repeated words": (0.5, 0.75), "long words": (7.5, 8.5), "lone signs": (0.05, 0.2)}
 FEWEST_WORDS = 20
 GOOD, BAD, NONE = "g", "b", "-"
-FEATURES = 1 << 12
+FEATURES = 1 << 18
+#: Weight of letter triples beside words.
+TRIPLES = 2.0
 #: Documents that the scorer is fitted on, at most about this many, drawn by hash.
-SAMPLE = 20_000
+SAMPLE = 2_000
 
 
 def statistics(text: bytes, words: list[bytes]) -> list[float]:
@@ -46,17 +50,29 @@ def votes(values: list[float], n_words: int) -> str:
     return "".join(GOOD if v <= good else BAD if v >= bad else NONE for v, (good, bad) in zip(values, LABELLERS.values()))
 
 
-def features(text: bytes, words: list[bytes], values: list[float]) -> dict[int, float]:
-    """Hashed features: how often each word shape (first and last two signs) occurs, and the
-    statistics in steps."""
-    shapes = Counter([w[:1] + w[-2:] for w in text.translate(SHAPE).split()])
-    out: dict[int, float] = {0: 1.0}
-    for shape, times in shapes.items():
-        at = zlib.crc32(shape) % FEATURES
-        out[at] = out.get(at, 0.0) + (times / len(words)) ** 0.5
-    for name, value in zip(LABELLERS, values):
-        out[zlib.crc32(f"{name} {round(20 * min(value / 10 if name == 'long words' else value, 1))}".encode()) % FEATURES] = 1.0
-    return out
+def features(text: bytes) -> tuple[list[int], list[float]]:
+    """Places and values of hashed words, pairs of neighbours and letter triples, weighed by the
+    root of their share. Triples speak for words that the scorer hasn't seen. All pairs of
+    equal neighbours are one feature. Place 0 holds what is known without reading, which counts
+    less for texts of few words."""
+    words = text.translate(PLAIN).split()
+    places, values = [0], [min(len(words) / FEWEST_WORDS, 1.0)]
+    for found in (Counter(words), Counter(b"=" if a == b else a + b" " + b for a, b in zip(words, words[1:]))):
+        places += [1 + zlib.crc32(word) % (FEATURES - 1) for word in found]
+        values += [(times / len(words)) ** 0.5 for times in found.values()]
+    letters = np.frombuffer(b" %s " % b" ".join(words), np.uint8).astype(np.int64)
+    triples, times = np.unique(letters[:-2] * 40_503 + letters[1:-1] * 10_007 + letters[2:] * 211, return_counts=True)
+    return places + (1 + triples % (FEATURES - 1)).tolist(), values + (TRIPLES * np.sqrt(times / max(len(letters), 1))).tolist()
+
+
+def scrambled(text: bytes) -> bytes:
+    """The text with its letters swapped for others, the same way in every run."""
+    order = random.Random(zlib.crc32(text)).sample(range(26), 26)
+    return text.translate(bytes.maketrans(bytes(range(65, 91)) + bytes(range(97, 123)), bytes(65 + i for i in order) + bytes(97 + i for i in order)))
+
+
+NUMBERS = [("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]
+VOTED = pa.struct([("votes", pa.string()), *NUMBERS, *[(f"noise_{n}", t) for n, t in NUMBERS]])
 
 
 def vote_pattern(texts: pa.Array) -> pa.Array:
@@ -65,13 +81,14 @@ def vote_pattern(texts: pa.Array) -> pa.Array:
 
 
 def voted_features(texts: pa.Array) -> pa.Array:
+    """The votes on each text, its features and those of its scrambled copy."""
     rows = []
     for text in texts.cast(pa.binary()).to_pylist():
-        words = (text or b"").split()
-        values = statistics(text or b"", words)
-        own = features(text or b"", words, values)
-        rows.append({"votes": votes(values, len(words)), "at": list(own), "value": list(own.values())})
-    return pa.array(rows, pa.struct([("votes", pa.string()), ("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float64()))]))
+        text = text or b""
+        real, noise = features(text), features(scrambled(text))
+        rows.append({"votes": votes(statistics(text, text.split()), len(text.split())), "at": real[0], "value": real[1],
+                     "noise_at": noise[0], "noise_value": noise[1]})
+    return pa.array(rows, VOTED)
 
 
 def label_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str, float], dict[str, tuple[float, float]]]:
@@ -93,17 +110,14 @@ def label_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str,
     return dict(zip(seen, good.tolist())), accuracy
 
 
-def fit_scorer(rows: list[tuple[list[int], list[float], float]], steps: int = 300, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression on (feature places, values, probability of good text)."""
+def fit_scorer(at: np.ndarray, value: np.ndarray, lengths: np.ndarray, target: np.ndarray, steps: int = 60, decay: float = 1e-5) -> np.ndarray:
+    """Logistic regression. ``at`` and ``value`` hold the features of all texts in a row, of which
+    text i has ``lengths[i]``; ``target`` is each text's probability of being good."""
     weights, square = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
-    if not rows:
-        return weights
-    row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    at, value = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
-    target = np.array([r[2] for r in rows])
-    for _ in range(steps):
-        guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[at] * value, len(rows)), -50, 50)))
-        slope = np.bincount(at, (guess - target)[row] * value, FEATURES) / len(rows) + decay * weights
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    for _ in range(steps if len(lengths) else 0):
+        guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[at] * value, len(lengths)), -50, 50)))
+        slope = np.bincount(at, (guess - target)[row] * value, FEATURES) / len(lengths) + decay * weights
         square += slope**2
         weights -= 0.5 * slope / np.sqrt(square)
     return weights
@@ -116,9 +130,12 @@ def train(docs: DataFrame, sample: int = SAMPLE, seed: int = 42) -> tuple[np.nda
     probability, _ = label_model(patterns)
     share = sample / max(sum(patterns.values()), 1)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003)
-    voted = F.arrow_udf(voted_features, "struct<votes:string, at:array<int>, value:array<double>>")
-    rows = chosen.select(voted("text").alias("f")).select("f.*").limit(2 * sample).collect()
-    return fit_scorer([(r["at"], r["value"], probability[r["votes"]]) for r in rows]), probability
+    voted = F.arrow_udf(voted_features, "struct<votes:string, at:array<int>, value:array<float>, noise_at:array<int>, noise_value:array<float>>")
+    rows = chosen.select(voted("text").alias("f")).select("f.*").limit(2 * sample).toArrow()
+    flat = [np.concatenate([c.flatten().to_numpy() for name in (n, f"noise_{n}") for c in rows[name].chunks] or [np.zeros(0, np.int32)]) for n in ("at", "value")]
+    lengths = np.concatenate([c.value_lengths().to_numpy() for name in ("at", "noise_at") for c in rows[name].chunks] or [np.zeros(0, np.int32)])
+    target = np.array([probability[v] for v in rows["votes"].to_pylist()] + [0.0] * len(rows))
+    return fit_scorer(*flat, lengths, target), probability
 
 
 def with_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -133,9 +150,8 @@ def with_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()).to_pylist():
-            words = (text or b"").split()
-            own = features(text or b"", words, statistics(text or b"", words))
-            out.append(float(weights.value[list(own)] @ np.array(list(own.values()))))
+            places, values = features(text or b"")
+            out.append(float(weights.value[places] @ np.array(values)))
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(out, float), -50, 50))))
     return docs.withColumn("quality", score("text"))
 
