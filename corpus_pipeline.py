@@ -7,6 +7,7 @@ A stage is a function of (spark, docs, tables_dir). All but the last return the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.llm import decontaminate, jobs, mixing, quality, simhash
 from platewise.llm.tables import save
@@ -28,8 +29,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources wants it."""
-    return mixing.mixed(docs)
+    """Take each document as often as the mix of sources wants it; of the last, partial epoch,
+    better texts get the larger share."""
+    scored = quality.with_quality(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"))
+    return mixing.mixed(scored, quality=F.col("quality")).select("row.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
