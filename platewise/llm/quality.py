@@ -33,6 +33,8 @@ FEATURES = 1 << 18
 TRIPLES = 2.0
 #: Documents that the scorer is fitted on, at most about this many, drawn by hash.
 SAMPLE = 2_000
+#: Texts whose slope is computed at once.
+BLOCK = 256
 
 
 def statistics(text: bytes, words: list[bytes]) -> list[float]:
@@ -112,12 +114,17 @@ def label_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str,
 
 def fit_scorer(at: np.ndarray, value: np.ndarray, lengths: np.ndarray, target: np.ndarray, steps: int = 60, decay: float = 1e-5) -> np.ndarray:
     """Logistic regression. ``at`` and ``value`` hold the features of all texts in a row, of which
-    text i has ``lengths[i]``; ``target`` is each text's probability of being good."""
+    text i has ``lengths[i]``; ``target`` is each text's probability of being good. Each step
+    adds up the slope over blocks of texts, to need little memory beside the features."""
     weights, square = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
-    row = np.repeat(np.arange(len(lengths)), lengths)
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     for _ in range(steps if len(lengths) else 0):
-        guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[at] * value, len(lengths)), -50, 50)))
-        slope = np.bincount(at, (guess - target)[row] * value, FEATURES) / len(lengths) + decay * weights
+        slope = decay * weights
+        for first in range(0, len(lengths), BLOCK):
+            texts, part = slice(first, first + BLOCK), slice(ends[first], ends[min(first + BLOCK, len(lengths))])
+            row = np.repeat(np.arange(len(lengths[texts])), lengths[texts])
+            guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[at[part]] * value[part], len(lengths[texts])), -50, 50)))
+            slope += np.bincount(at[part], (guess - target[texts])[row] * value[part], FEATURES) / len(lengths)
         square += slope**2
         weights -= 0.5 * slope / np.sqrt(square)
     return weights
@@ -135,6 +142,7 @@ def train(docs: DataFrame, sample: int = SAMPLE, seed: int = 42) -> tuple[np.nda
     flat = [np.concatenate([c.flatten().to_numpy() for name in (n, f"noise_{n}") for c in rows[name].chunks] or [np.zeros(0, np.int32)]) for n in ("at", "value")]
     lengths = np.concatenate([c.value_lengths().to_numpy() for name in ("at", "noise_at") for c in rows[name].chunks] or [np.zeros(0, np.int32)])
     target = np.array([probability[v] for v in rows["votes"].to_pylist()] + [0.0] * len(rows))
+    del rows
     return fit_scorer(*flat, lengths, target), probability
 
 
