@@ -112,13 +112,14 @@ def label_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str,
     return dict(zip(seen, good.tolist())), accuracy
 
 
-def fit_scorer(at: np.ndarray, value: np.ndarray, lengths: np.ndarray, target: np.ndarray, steps: int = 60, decay: float = 1e-5) -> np.ndarray:
+def fit_scorer(at: np.ndarray, value: np.ndarray, lengths: np.ndarray, target: np.ndarray, steps: int = 60, decay: float = 3e-4) -> np.ndarray:
     """Logistic regression. ``at`` and ``value`` hold the features of all texts in a row, of which
     text i has ``lengths[i]``; ``target`` is each text's probability of being good. Each step
-    adds up the slope over blocks of texts, to need little memory beside the features."""
-    weights, square = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
+    adds up the slope over blocks of texts, to need little memory beside the features. The result is the mean over the
+    second half of the steps, which single texts sway less."""
+    weights, mean, square = np.zeros(FEATURES), np.zeros(FEATURES), np.full(FEATURES, 1e-8)
     ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    for _ in range(steps if len(lengths) else 0):
+    for step in range(steps if len(lengths) else 0):
         slope = decay * weights
         for first in range(0, len(lengths), BLOCK):
             texts, part = slice(first, first + BLOCK), slice(ends[first], ends[min(first + BLOCK, len(lengths))])
@@ -127,7 +128,9 @@ def fit_scorer(at: np.ndarray, value: np.ndarray, lengths: np.ndarray, target: n
             slope += np.bincount(at[part], (guess - target[texts])[row] * value[part], FEATURES) / len(lengths)
         square += slope**2
         weights -= 0.5 * slope / np.sqrt(square)
-    return weights
+        if 2 * step >= steps:
+            mean += weights * 2 / steps
+    return mean
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, seed: int = 42) -> tuple[np.ndarray, dict[str, float]]:
