@@ -20,7 +20,7 @@ PATTERN_BYTES = 8 << 20
 FOUND = "struct<n_words:bigint, spans:array<struct<first:int, last:int, start:int, stop:int>>, items:array<string>>"
 ITEM = pa.list_(pa.string())
 SPAN = pa.list_(pa.struct([(k, pa.int32()) for k in ("first", "last", "start", "stop")]))
-_automata: dict[str, ahocorasick.Automaton] = {}
+_automata: dict[tuple[str, int], ahocorasick.Automaton] = {}
 
 
 def _item_windows(n: int, least: int):
@@ -37,15 +37,18 @@ def _item_windows(n: int, least: int):
 
 
 def _automaton(patterns) -> ahocorasick.Automaton:
-    """One automaton for each Python worker and broadcast."""
-    if patterns.value[0] not in _automata:
-        _automata.clear()
+    """The automaton of a broadcast (job, part, patterns), built once for each Python worker.
+    Those of other jobs are dropped; a job's own take turns on every batch, so all stay."""
+    job, part, windows = patterns.value
+    if (job, part) not in _automata:
+        for old in [k for k in _automata if k[0] != job]:
+            del _automata[old]
         made = ahocorasick.Automaton()
-        for window, items in patterns.value[1]:
+        for window, items in windows:
             made.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, items))
         made.make_automaton()
-        _automata[patterns.value[0]] = made
-    return _automata[patterns.value[0]]
+        _automata[job, part] = made
+    return _automata[job, part]
 
 
 def find_passages(text: bytes, automaton) -> tuple[int, list[dict], list[str]]:
@@ -87,8 +90,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     A passage is ``window`` consecutive words of an item (all words of a shorter one),
     compared in lower case without punctuation. The list has one entry for each
     automaton: windows are dealt over as many as keep each under ``pattern_bytes`` of
-    patterns, so memory has a bound for any benchmark, whose windows pass through the
-    driver one automaton at a time. Items of fewer than ``least`` words are not searched for. A null text has no words, an item
+    patterns, and pass through the driver one automaton at a time. A worker keeps all of them,
+    so its memory grows with the benchmark, never with ``docs``. Items of fewer than ``least`` words are not searched for. A null text has no words, an item
     without words or without id finds nothing, and repeated rows get equal results.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
@@ -96,10 +99,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                    .agg(F.collect_set("item").alias("items")), "item-windows")
     total = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     parts = total // pattern_bytes + 1
-    found = []
+    job, found = uuid.uuid4().hex, []
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).collect()
-        patterns = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, [(bytes(r[0]), r[1]) for r in rows]))
+        patterns = docs.sparkSession.sparkContext.broadcast((job, part, [(bytes(r[0]), r[1]) for r in rows]))
         found.append(_finder(patterns)(F.col("text")))
     return docs.withColumn("passages", F.array(*found))
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.tables import save
+from platewise.llm.tables import BROADCAST_ROWS, save
 
 MIN_CHUNK, MEAN_CHUNK, MAX_CHUNK = 1 << 10, 1 << 12, 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -85,6 +85,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     has an id. Other columns are ignored.
     """
     recipes = chunk_recipes(docs).drop("digests")
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = save(recipes.groupBy(F.col("recipe").alias("of")).agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("copies"))
+                  .where("copies > 1"), "equal-texts")
+    # Saved, so that a text with very many copies is either met by broadcast or split over tasks.
+    if (groups.agg(F.sum(F.size("of"))).first()[0] or 0) <= BROADCAST_ROWS:
+        groups = F.broadcast(groups)
+    keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("largest"))
+    return recipes.join(groups, F.col("recipe") == F.col("of"), "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")

@@ -190,9 +190,9 @@ def _hot_repeats(segments: DataFrame, length: int, keep_first: bool) -> DataFram
     windows = save(windows.select("doc_id", "check", (F.col("start") + F.col("at")).alias("start"),
                                   F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")), "hot-windows")
     place = F.struct("doc_id", "check", "start")
-    counts = (windows.groupBy(F.col("a").alias("of_a"), F.col("b").alias("of_b"))
-              .agg(F.count("start").alias("times"), *([F.min(place).alias("first")] if keep_first else [])).where("times > 1"))
-    found = windows.join(counts, (F.col("a") == F.col("of_a")) & (F.col("b") == F.col("of_b")))
+    counts = save(windows.groupBy(F.col("a").alias("of_a"), F.col("b").alias("of_b"))
+                  .agg(F.count("start").alias("times"), *([F.min(place).alias("first")] if keep_first else [])).where("times > 1"), "hot-repeats")
+    found = windows.join(small(counts), (F.col("a") == F.col("of_a")) & (F.col("b") == F.col("of_b")))
     return (found.where(~place.eqNullSafe(F.col("first"))) if keep_first else found).select("doc_id", "check", "start", F.lit(1).alias("n"))
 
 

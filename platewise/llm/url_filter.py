@@ -78,8 +78,8 @@ def judged(urls: DataFrame, rules: DataFrame) -> DataFrame:
     hits = tried.where(_possible(filter_)(F.xxhash64(F.concat("of", "start"))))
     rule = F.struct(F.length("key").alias("length"), F.length("rule_host").alias("host_length"), F.col("verdict"), F.col("key").alias("rule"))
     exact = listed.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict", "key")
-    best = (hits.join(small(exact), (F.col("of") == F.col("rule_host")) & (F.col("start") == F.col("rule_path")))
-            .groupBy(F.col("host").alias("for_host"), F.col("head").alias("for_head")).agg(F.max(rule).alias("best")))
-    return (parsed.join(best, (F.col("host") == F.col("for_host")) & (head == F.col("for_head")), "left")
+    best = save(hits.join(small(exact), (F.col("of") == F.col("rule_host")) & (F.col("start") == F.col("rule_path")))
+                .groupBy(F.col("host").alias("for_host"), F.col("head").alias("for_head")).agg(F.max(rule).alias("best")), "fitting-rules")
+    return (parsed.join(small(best), (F.col("host") == F.col("for_host")) & (head == F.col("for_head")), "left")
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit("allow")).alias("verdict")))
