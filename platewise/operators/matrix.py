@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 MIN_ITEMS = 5
 
 
@@ -47,10 +49,10 @@ def dense_cells(cells: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
 def marked_cells(cells: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     """Cells with `dense` (reviewer has >= min_items cells) and `reviewer_count`
     (reviewers of the cell's restaurant). Degrees come from partial aggregations
-    joined back; adaptive execution broadcasts them when small and splits a hot
-    restaurant's partition otherwise."""
+    joined back; adaptive execution broadcasts them when small. Those of restaurants
+    are saved first, as it splits a hot restaurant's partition only then."""
     rdeg = reviewer_degrees(cells)
-    ideg = restaurant_degrees(cells).withColumnRenamed("reviewers", "reviewer_count")
+    ideg = materialize(restaurant_degrees(cells).withColumnRenamed("reviewers", "reviewer_count"))
     return (
         cells.join(rdeg, "reviewer_url")
         .join(ideg, "restaurant_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import matrix as M
+from ..operators.periods import daily_sketches, period_activity
 from ..session import materialize, work_dir
 from ..sources import tables
 from ..sources.wide_csv import column_positions, write_wide_csv
@@ -234,3 +235,13 @@ SELECT side, CAST(rank AS INTEGER) AS rank, key, rows, rows / t.n AS share,
        cells
 FROM ranked, t WHERE rank <= 10
 """
+
+
+def restaurant_activity_by_month_job(spark: SparkSession, tables_dir: str, sketches_dir: str | None = None) -> DataFrame:
+    """Rows, distinct reviewers, mean and median rating per restaurant and month. The daily
+    sketches behind it are written to the new folder `sketches_dir`, sorted by day, for
+    reports on other periods."""
+    path = sketches_dir or f"{work_dir(spark, 'activity')}/daily"
+    reviews = tables.reviews(spark, tables_dir, "restaurant_id", "reviewer_url", "rating", "scraped_at")
+    daily_sketches(reviews).repartitionByRange("day", "restaurant_id").sortWithinPartitions("day").write.parquet(path)
+    return period_activity(spark.read.parquet(path), F.trunc("day", "month"))
