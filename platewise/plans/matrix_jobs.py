@@ -207,9 +207,9 @@ def export_wide_matrices(cells: DataFrame, out_dir: str, min_items: int = M.MIN_
         F.col("filled_cells").cast("double"), (F.col("reviewers") * F.col("restaurants")).cast("double")))
 
 
-def export_rating_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_rating_matrix_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     cells = materialize(_cells(spark, tables_dir))
-    return export_wide_matrices(cells, work_dir(spark, "wide_matrix"))
+    return export_wide_matrices(cells, out_dir or work_dir(spark, "wide_matrix"))
 
 
 def hot_restaurant_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

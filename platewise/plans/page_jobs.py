@@ -49,9 +49,9 @@ def isolate_failed_pages(pages: DataFrame, quarantine_path: str | None = None) -
     return out
 
 
-def isolate_failed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def isolate_failed_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     pages = tables.place_pages(spark, tables_dir, "page_id", "url", "tab", "html")
-    return isolate_failed_pages(pages, f"{work_dir(spark, 'pages')}/quarantine")
+    return isolate_failed_pages(pages, f"{out_dir or work_dir(spark, 'pages')}/quarantine")
 
 
 ISOLATE_FAILED_PAGES_SQL = """
@@ -134,9 +134,9 @@ def discover_place_links(keyword_lines: DataFrame, search_pages: DataFrame, out_
     return urls
 
 
-def discover_place_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def discover_place_links_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return discover_place_links(tables.search_keywords(spark, tables_dir), _pages(spark, tables_dir, "search"),
-                                work_dir(spark, "place_links"))
+                                out_dir or work_dir(spark, "place_links"))
 
 
 def url_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,14 +162,15 @@ WHERE p.tab = 'reviews'
 """
 
 
-def extract_restaurants_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.restaurants_from_pages(_pages(spark, tables_dir, "overview"), f"{work_dir(spark, 'restaurants')}/quarantine")
+def extract_restaurants_from_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return O.restaurants_from_pages(_pages(spark, tables_dir, "overview"), f"{out_dir or work_dir(spark, 'restaurants')}/quarantine")
 
 
-def extract_reviews_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_reviews_from_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rest = tables.restaurants(spark, tables_dir, "row_no", "restaurant_id", "name", "url")
     mapping = tables.user_mapping(spark, tables_dir, "user_id", "reviewer_identifier", "reviewer_url")
-    reviews, _ = X.reviews_from_pages(_pages(spark, tables_dir), rest, mapping, quarantine=f"{work_dir(spark, 'reviews')}/quarantine")
+    reviews, _ = X.reviews_from_pages(_pages(spark, tables_dir), rest, mapping,
+                                      quarantine=f"{out_dir or work_dir(spark, 'reviews')}/quarantine")
     return reviews
 
 
