@@ -189,13 +189,13 @@ FROM cells c JOIN r USING (reviewer_url) JOIN i USING (restaurant_id)
 
 
 def export_wide_matrices(cells: DataFrame, out_dir: str, min_items: int = M.MIN_ITEMS) -> DataFrame:
-    """Write the full and dense wide matrices as CSV (reviewer_url first, one column
+    """Write the full and dense wide matrices as gzipped CSV (reviewer_url first, one column
     per restaurant in sorted order, unrated cells empty). The dense matrix keeps
     every restaurant column. Returns one summary row per matrix."""
     positions = column_positions(cells)
     summaries = []
     for name, part in (("full", cells), ("dense", M.dense_cells(cells, min_items))):
-        width = write_wide_csv(part, positions, f"{out_dir}/{name}_matrix")
+        width = write_wide_csv(part, positions, f"{out_dir}/{name}_matrix", compression="gzip")
         summaries.append(part.agg(
             F.lit(name).alias("matrix"),
             F.count_distinct("reviewer_url").alias("reviewers"),
