@@ -10,6 +10,7 @@ from platewise.functions.keys import name_key
 from platewise.functions.lists import split_mentions
 from platewise.operators import cards, links
 from platewise.plans.collection_jobs import ReviewCollection
+from platewise.schemas import REVIEWS
 
 CARD = """<p>a<![bogus x]><div class="jJc9Ad"><button class="al6Kxe" jsaction="reviewerLink"
  onclick="open('https://x/help');open('https://x/maps/contrib/{0}')"><div class="d4r55">Ann {0}</div></button>
@@ -42,6 +43,12 @@ def test_a_stopped_batch_is_redone_and_absent_pages_stay_pending(spark, collecti
         (1, 1, "https://x/maps/contrib/1"), (2, 2, "https://x/maps/contrib/2")]
 
 
+def test_an_empty_collection_is_read_without_python_workers(collection, capsys):
+    assert collection.reviews().schema == REVIEWS and collection.reviews().count() == 0
+    collection.reviews().explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
 def test_stray_sections_and_scores_after_words(spark):
     found = cards.card_rows(spark.createDataFrame([page(1, CARD.format(7))], PAGE))
     assert cards.card_details(found).first().food_rating == 4.0
